@@ -89,11 +89,13 @@ def sales_vs_target(std: DataFrame, targets: DataFrame, country: str = "INDIA",
     ), run_ts)
 
 
-PRODUCT_ORDER = [
-    F.col("TOTAL_SALES").desc_nulls_first(),
-    F.col("PRODUCT_ID").asc_nulls_last(),
-    F.col("PRODUCT_NAME").asc_nulls_last(),
-]
+def product_order():
+    """Ranking order of products: sales descending with NULL first, then id and name ascending, NULLs last."""
+    return [
+        F.col("TOTAL_SALES").desc_nulls_first(),
+        F.col("PRODUCT_ID").asc_nulls_last(),
+        F.col("PRODUCT_NAME").asc_nulls_last(),
+    ]
 
 
 def product_totals(std: DataFrame) -> DataFrame:
@@ -107,7 +109,7 @@ def top_products_by_revenue(std: DataFrame, top_n: int | None = None, run_ts=Non
     Ties go to the product id, then the name, ascending with NULLs last, so
     ranks are 1..n without gaps.  ``top_n`` keeps only the first n per country.
     """
-    ranked = rank_in_group(product_totals(std), ["COUNTRY"], PRODUCT_ORDER, "PRODUCT_RANK")
+    ranked = rank_in_group(product_totals(std), ["COUNTRY"], product_order(), "PRODUCT_RANK")
     if top_n is not None:
         ranked = ranked.where(F.col("PRODUCT_RANK") <= top_n)
     cols = ["COUNTRY", "PRODUCT_ID", "PRODUCT_NAME", "TOTAL_SALES", "TOTAL_QUANTITY",
@@ -123,7 +125,7 @@ def top_n_products(std: DataFrame, n: int, run_ts=None) -> DataFrame:
     shuffle), then ranked.
     """
     totals = product_totals(std)
-    w = Window.partitionBy("COUNTRY").orderBy(*PRODUCT_ORDER)
+    w = Window.partitionBy("COUNTRY").orderBy(*product_order())
     ranked = totals.withColumn("PRODUCT_RANK", F.row_number().over(w).cast(T.IntegerType()))
     cols = ["COUNTRY", "PRODUCT_ID", "PRODUCT_NAME", "TOTAL_SALES", "TOTAL_QUANTITY",
             "TOTAL_PROFIT", "PRODUCT_RANK"]

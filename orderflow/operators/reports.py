@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from orderflow import schemas
 from orderflow.functions.parsing import strip_separators, try_parse_number
 from orderflow.operators.marts import (
-    PRODUCT_ORDER, TOTALS, COUNTRY_RECODING, product_totals, with_year_month,
+    TOTALS, product_order, COUNTRY_RECODING, product_totals, with_year_month,
 )
 from orderflow.operators.ranking import rank_in_group, running_sum_in_group
 from orderflow.operators.relational import grouped_totals, map_values, null_safe_join
@@ -264,5 +264,5 @@ def mart_totals_consistency(sales: DataFrame, category: DataFrame, monthly: Data
 
 def top_products_ranked(std: DataFrame) -> DataFrame:
     """Product totals ranked within country (the mart's ranking, without the stamp)."""
-    return rank_in_group(product_totals(std), ["COUNTRY"], PRODUCT_ORDER, "PRODUCT_RANK")
+    return rank_in_group(product_totals(std), ["COUNTRY"], product_order(), "PRODUCT_RANK")
 
