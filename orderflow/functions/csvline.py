@@ -27,18 +27,27 @@ def is_well_formed(line, n_fields: int) -> Column:
     return F.coalesce(_col(line).rlike(record_pattern(n_fields)), F.lit(False))
 
 
+def record_parts(line) -> Column:
+    """The raw (still quoted) fields of a well-formed record, as an array of strings."""
+    # A leading comma makes every field match start with a separator.
+    return F.regexp_extract_all(F.concat(F.lit(","), _col(line)), F.lit(rf",({FIELD})"), F.lit(1))
+
+
+def field_value(parts, i: int) -> Column:
+    """Field ``i`` of :func:`record_parts`, unquoted; an empty unquoted field is NULL."""
+    raw = F.get(_col(parts), i)
+    return (F.when(raw.startswith('"'),
+                   F.regexp_replace(F.regexp_replace(raw, r'^"|"$', ""), '""', '"'))
+            .when(raw == "", F.lit(None).cast("string"))
+            .otherwise(raw))
+
+
 def csv_fields(line, n_fields: int) -> list:
     """The ``n_fields`` field values of a well-formed record, unquoted.
 
     An empty unquoted field is NULL; a quoted empty field is the empty string.
-    Call only on well-formed records.
+    Call only on well-formed records.  For many rows prefer computing
+    :func:`record_parts` once in a projection and :func:`field_value` after it.
     """
-    # A leading comma makes every field match start with a separator.
-    parts = F.regexp_extract_all(F.concat(F.lit(","), _col(line)), F.lit(rf",({FIELD})"), F.lit(1))
-    values = F.transform(
-        parts,
-        lambda f: F.when(f.startswith('"'),
-                         F.regexp_replace(F.regexp_replace(f, r'^"|"$', ""), '""', '"'))
-        .when(f == "", F.lit(None).cast("string"))
-        .otherwise(f))
-    return [F.get(values, i) for i in range(n_fields)]
+    parts = record_parts(line)
+    return [field_value(parts, i) for i in range(n_fields)]

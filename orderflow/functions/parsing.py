@@ -56,24 +56,27 @@ def parse_day_first_date(c, what: str = "date") -> Column:
                        .cast(T.DateType())))
 
 
-def _invoice_time_parts(c: Column) -> Column:
-    part = [F.regexp_extract(c, INVOICE_TIME, i).cast("int") for i in range(1, 6)]
+def try_parse_invoice_time(c) -> Column:
+    """Read ``M/D/YYYY H:MM`` (zero padding optional) as a timestamp without zone, else NULL."""
+    c = _col(c)
+    part = F.split(c, "[/ :]")
+    fields = [F.get(part, i).cast("int") for i in range(5)]
     return F.when(c.rlike(INVOICE_TIME),
-                  F.try_make_timestamp_ntz(part[2], part[0], part[1], part[3], part[4], F.lit(0)))
+                  F.try_make_timestamp_ntz(fields[2], fields[0], fields[1], fields[3], fields[4],
+                                           F.lit(0)))
 
 
-def try_parse_invoice_time(c) -> Column:
-    """Read ``M/D/YYYY H:MM`` (zero padding optional) as a timestamp without zone, else NULL."""
-    return _invoice_time_parts(_col(c))
+def require_parsed(text, parsed, what: str, data_type) -> Column:
+    """``parsed`` where the text was NULL or readable; a non-NULL unreadable text fails the job."""
+    text, parsed = _col(text), _col(parsed)
+    return (F.when(text.isNull() | parsed.isNotNull(), parsed)
+            .otherwise(F.raise_error(F.concat(F.lit(f"not a valid {what}: '"), text, F.lit("'")))
+                       .cast(data_type)))
 
 
 def parse_invoice_time(c, what: str = "invoice date") -> Column:
     """Strict form of :func:`try_parse_invoice_time`: a non-NULL unreadable time fails the job."""
-    c = _col(c)
-    parsed = _invoice_time_parts(c)
-    return (F.when(c.isNull() | parsed.isNotNull(), parsed)
-            .otherwise(F.raise_error(F.concat(F.lit(f"not a valid {what}: '"), c, F.lit("'")))
-                       .cast(T.TimestampNTZType())))
+    return require_parsed(c, try_parse_invoice_time(c), what, T.TimestampNTZType())
 
 
 def parse_month_label(c, century_start: int = 1970) -> Column:

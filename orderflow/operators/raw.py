@@ -7,9 +7,10 @@ zero; the default 0 keeps whole units as the warehouse tables declare them.
 """
 
 from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import types as T
 
 from orderflow.functions.parsing import (
-    parse_invoice_time, parse_number, strip_separators, try_parse_number,
+    parse_number, require_parsed, strip_separators, try_parse_invoice_time, try_parse_number,
 )
 from orderflow.operators.relational import stamp_load_time
 
@@ -59,13 +60,16 @@ def raw_usa_sales_order(staged: DataFrame, run_ts=None, money_scale: int = 0) ->
 def raw_uk_sales_order(staged: DataFrame, run_ts=None, money_scale: int = 0) -> DataFrame:
     """UK invoice lines: lenient quantity (commas kept, so ``1,200`` is NULL) and price, strict time."""
     extra = [c for c in ["LINE_ID"] if c in staged.columns]
-    return stamp_load_time(staged.select(
+    # The time is parsed in its own projection so the strict check reuses it.
+    with_time = staged.withColumn("__time", try_parse_invoice_time("INVOICE_DATE"))
+    return stamp_load_time(with_time.select(
         *extra,
         F.col("INVOICE_NO").alias("ORDER_ID"),
         F.col("STOCK_CODE").alias("PRODUCT_ID"),
         F.col("DESCRIPTION").alias("PRODUCT_DESCRIPTION"),
         try_parse_number("QUANTITY", 0).alias("QUANTITY"),
-        parse_invoice_time("INVOICE_DATE", "UK invoice date").alias("ORDER_DATE"),
+        require_parsed("INVOICE_DATE", "__time", "UK invoice date",
+                       T.TimestampNTZType()).alias("ORDER_DATE"),
         try_parse_number(strip_separators("UNIT_PRICE"), money_scale).alias("UNIT_PRICE"),
         "CUSTOMER_ID",
         "COUNTRY",

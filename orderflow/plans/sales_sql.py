@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the sales views return.
+"""Independent SQL statements (DuckDB dialect) of what the sales views return.
 
 Each constant computes one view directly from the five feed tables, registered
 under their own names.  The tests run them next to the Spark jobs and compare

@@ -9,7 +9,7 @@ are set aside for quarantine instead of failing the load.
 from pyspark.sql import DataFrame, functions as F
 
 from orderflow import schemas
-from orderflow.functions.csvline import csv_fields, is_well_formed
+from orderflow.functions.csvline import field_value, is_well_formed, record_parts
 from orderflow.functions.parsing import parse_day_first_date
 from orderflow.operators.relational import project_rename
 from orderflow.sources.files import select_by_name
@@ -45,21 +45,19 @@ def land_usa_orders(feed: DataFrame) -> DataFrame:
     return select_by_name(feed, schemas.STAGING_USA_ORDERS)
 
 
-def split_uk_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Add ``WELL_FORMED`` and the eight landing fields (NULL for malformed lines)."""
-    ok = is_well_formed(line_col, UK_FIELDS)
-    fields = csv_fields(line_col, UK_FIELDS)
-    names = schemas.STAGING_UK_ORDERS.fieldNames()
-    return lines.select("*", ok.alias("WELL_FORMED"),
-                        *[F.when(ok, f).alias(n) for f, n in zip(fields, names)])
-
-
 def land_uk_orders(lines: DataFrame, keep_line_id: bool = False) -> DataFrame:
-    """Well-formed UK lines split into the eight landing fields; malformed lines skipped."""
+    """Well-formed UK lines split into the eight landing fields; malformed lines skipped.
+
+    The record check and the field extraction each run once per line: the
+    extracted array is its own projection, which Spark keeps rather than
+    repeating the extraction for every field.
+    """
     names = schemas.STAGING_UK_ORDERS.fieldNames()
-    split = split_uk_lines(lines).where(F.col("WELL_FORMED"))
     extra = [F.col("line_id").alias("LINE_ID")] if keep_line_id else []
-    return split.select(*extra, *names)
+    parts = (lines.where(is_well_formed("line", UK_FIELDS))
+             .select(*extra, record_parts("line").alias("__parts")))
+    return parts.select(*[c for c in ["LINE_ID"] if keep_line_id],
+                        *[field_value("__parts", i).alias(n) for i, n in enumerate(names)])
 
 
 def uk_rejected_lines(lines: DataFrame) -> DataFrame:
