@@ -18,17 +18,19 @@ def baskets(conformed_uk: DataFrame) -> DataFrame:
     return invoices.groupBy("ORDER_ID").agg(F.array_sort(F.collect_set("PRODUCT_ID")).alias("ITEMS"))
 
 
-def frequent_itemsets(basket_df: DataFrame, min_count: int) -> tuple:
-    """All product sets contained in at least ``min_count`` baskets, with N.
+def frequent_itemsets(basket_df: DataFrame, min_count) -> tuple:
+    """All product sets contained in at least ``min_count(N)`` baskets, with N.
 
-    Returns ``(itemsets, n_baskets)`` where itemsets has ITEMS (ascending),
-    SIZE and INVOICES.
+    ``min_count`` maps the number of baskets N to the integer threshold.
+    Returns ``(itemsets, N)`` where itemsets has ITEMS (ascending), SIZE and
+    INVOICES.
     """
+    sizes = basket_df.agg(F.count(F.lit(1)).alias("n"),
+                          F.count(F.when(F.size("ITEMS") > 0, 1)).alias("mined")).first()
+    n_baskets, n_mined = sizes["n"], sizes["mined"]
+    min_count = min_count(n_baskets)
     non_empty = basket_df.where(F.size("ITEMS") > 0).select("ITEMS").persist()
-    n_baskets = basket_df.count()
-    n_mined = non_empty.count()
     if n_mined == 0:
-        non_empty.unpersist()
         empty = basket_df.sparkSession.createDataFrame(
             [], "ITEMS array<string>, SIZE int, INVOICES bigint")
         return empty, n_baskets
@@ -46,18 +48,15 @@ def frequent_itemsets(basket_df: DataFrame, min_count: int) -> tuple:
 
 def frequent_itemsets_uk(basket_df: DataFrame, min_support: float = 0.05) -> DataFrame:
     """Sets bought together on at least ``min_support`` of all baskets, of every size."""
-    n = basket_df.count()
-    min_count = max(1, math.ceil(min_support * n - 1e-9))
-    sets, n = frequent_itemsets(basket_df, min_count)
+    sets, n = frequent_itemsets(basket_df, lambda n: max(1, math.ceil(min_support * n - 1e-9)))
     return sets.withColumn("SUPPORT", (F.col("INVOICES") / F.lit(n)).cast("double"))
 
 
 def basket_product_pairs(basket_df: DataFrame, min_share: float = 0.005,
                          min_baskets: int = 2) -> DataFrame:
     """Product pairs bought together on at least max(2, ceil(0.5% of invoices)) invoices."""
-    n = basket_df.count()
-    min_count = max(min_baskets, math.ceil(min_share * n - 1e-9))
-    sets, n = frequent_itemsets(basket_df, min_count)
+    sets, n = frequent_itemsets(basket_df,
+                                lambda n: max(min_baskets, math.ceil(min_share * n - 1e-9)))
     return sets.where(F.col("SIZE") == 2).select(
         F.col("ITEMS")[0].alias("PRODUCT_A"), F.col("ITEMS")[1].alias("PRODUCT_B"), "INVOICES",
         (F.col("INVOICES") / F.lit(n)).cast("double").alias("SUPPORT"))
