@@ -54,8 +54,10 @@ def land_uk_orders(lines: DataFrame, keep_line_id: bool = False) -> DataFrame:
     """
     names = schemas.STAGING_UK_ORDERS.fieldNames()
     extra = [F.col("line_id").alias("LINE_ID")] if keep_line_id else []
-    parts = (lines.where(is_well_formed("line", UK_FIELDS))
-             .select(*extra, record_parts("line").alias("__parts")))
+    # The array is NULL for malformed lines as well as filtered out, so no predicate Spark
+    # moves below the filter can see fields of a malformed line.
+    ok = is_well_formed("line", UK_FIELDS)
+    parts = lines.where(ok).select(*extra, F.when(ok, record_parts("line")).alias("__parts"))
     return parts.select(*[c for c in ["LINE_ID"] if keep_line_id],
                         *[field_value("__parts", i).alias(n) for i, n in enumerate(names)])
 
