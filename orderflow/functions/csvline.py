@@ -4,7 +4,10 @@ A record is well formed when it has exactly the expected number of
 comma-separated fields, each optionally enclosed in double quotes, with a
 doubled quote inside a quoted field standing for one quote.  Unterminated
 quotes, stray quotes inside unquoted fields and empty records are malformed.
-Validation and splitting are regular expressions evaluated in the JVM.
+Validation and splitting run in the JVM: a record without any quote is
+split on its commas (a plain split, cheap enough that Spark may repeat it
+where it moves a filter), and only records holding quotes go through the
+regular expressions.
 """
 
 from pyspark.sql import Column, functions as F
@@ -22,15 +25,24 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _unquoted(line: Column) -> Column:
+    return F.instr(line, '"') == 0
+
+
 def is_well_formed(line, n_fields: int) -> Column:
     """True when ``line`` is a well-formed record of ``n_fields`` fields (false for NULL)."""
-    return F.coalesce(_col(line).rlike(record_pattern(n_fields)), F.lit(False))
+    line = _col(line)
+    plain = F.size(F.split(line, ",", -1)) == n_fields
+    return F.coalesce(F.when(_unquoted(line), plain)
+                      .otherwise(line.rlike(record_pattern(n_fields))), F.lit(False))
 
 
 def record_parts(line) -> Column:
     """The raw (still quoted) fields of a well-formed record, as an array of strings."""
+    line = _col(line)
     # A leading comma makes every field match start with a separator.
-    return F.regexp_extract_all(F.concat(F.lit(","), _col(line)), F.lit(rf",({FIELD})"), F.lit(1))
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(rf",({FIELD})"), F.lit(1))
+    return F.when(_unquoted(line), F.split(line, ",", -1)).otherwise(quoted)
 
 
 def field_value(parts, i: int) -> Column:

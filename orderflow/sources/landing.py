@@ -48,9 +48,10 @@ def land_usa_orders(feed: DataFrame) -> DataFrame:
 def land_uk_orders(lines: DataFrame, keep_line_id: bool = False) -> DataFrame:
     """Well-formed UK lines split into the eight landing fields; malformed lines skipped.
 
-    The record check and the field extraction each run once per line: the
-    extracted array is its own projection, which Spark keeps rather than
-    repeating the extraction for every field.
+    The record check and the field extraction each run once per line.  The
+    fields leave through a generator (``inline``), which Catalyst does not push
+    filters below: a later filter on, say, the country then reads the finished
+    field instead of repeating the extraction inside the predicate.
     """
     names = schemas.STAGING_UK_ORDERS.fieldNames()
     extra = [F.col("line_id").alias("LINE_ID")] if keep_line_id else []
@@ -58,8 +59,9 @@ def land_uk_orders(lines: DataFrame, keep_line_id: bool = False) -> DataFrame:
     # moves below the filter can see fields of a malformed line.
     ok = is_well_formed("line", UK_FIELDS)
     parts = lines.where(ok).select(*extra, F.when(ok, record_parts("line")).alias("__parts"))
-    return parts.select(*[c for c in ["LINE_ID"] if keep_line_id],
-                        *[field_value("__parts", i).alias(n) for i, n in enumerate(names)])
+    fields = F.struct(*[c for c in ["LINE_ID"] if keep_line_id],
+                      *[field_value("__parts", i).alias(n) for i, n in enumerate(names)])
+    return parts.select(F.inline(F.array(fields)))
 
 
 def uk_rejected_lines(lines: DataFrame) -> DataFrame:
