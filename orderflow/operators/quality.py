@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window, functions as F
 
 from orderflow import schemas
-from orderflow.functions.csvline import is_well_formed
+from orderflow.functions.csvline import field_value, is_well_formed, record_parts
 from orderflow.functions.parsing import strip_separators, try_parse_number
 from orderflow.sources.landing import UK_FIELDS
 
@@ -22,10 +22,10 @@ def feed_profile(feed_name: str, df: DataFrame, compare_cols, null_key: F.Column
 
 
 def uk_null_key(lines: DataFrame) -> F.Column:
-    """Malformed UK lines plus well-formed lines whose invoice number is empty."""
+    """Malformed UK lines plus well-formed lines whose invoice number is empty or missing."""
     ok = is_well_formed("line", UK_FIELDS)
-    first = F.regexp_extract(F.col("line"), r'^("(?:[^"]++|"")*+"|[^,"]*+),', 1)
-    return (~ok) | (first == "")
+    invoice = field_value(F.when(ok, record_parts("line")), 0)
+    return (~ok) | invoice.isNull() | (invoice == "")
 
 
 def india_orphan_order_details(details_feed: DataFrame, orders_feed: DataFrame) -> DataFrame:

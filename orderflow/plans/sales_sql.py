@@ -63,6 +63,38 @@ uk AS (
          CAST(QUANTITY * UNIT_PRICE AS DECIMAL(38,0)) AS SALES_AMOUNT,
          CAST(NULL AS DECIMAL(38,0)) AS PROFIT
   FROM raw_uk),
+uk_lines AS (
+  SELECT *, CAST(QUANTITY * UNIT_PRICE AS DECIMAL(38,0)) AS SALES_AMOUNT,
+         coalesce(starts_with(ORDER_ID, 'C'), false) AS IS_RETURN
+  FROM (SELECT DISTINCT * EXCLUDE (LINE_ID) FROM raw_uk)),
+raw_usa AS (
+  SELECT CAST(row_id AS DECIMAL(38,0)) AS ROW_ID, order_id AS ORDER_ID, order_date AS ORDER_DATE,
+         ship_date AS SHIP_DATE, ship_mode AS SHIP_MODE, customer_id AS CUSTOMER_ID,
+         country AS COUNTRY, city AS CITY, state AS STATE, postal_code AS POSTAL_CODE,
+         region AS REGION, product_id AS PRODUCT_ID, category AS CATEGORY,
+         sub_category AS SUB_CATEGORY, product_name AS PRODUCT_NAME,
+         CASE WHEN regexp_full_match(replace(sales, ',', ''), '[+-]?[0-9]+(\.[0-9]+)?')
+              THEN CAST(replace(sales, ',', '') AS DECIMAL(38,0)) END AS SALES,
+         CASE WHEN regexp_full_match(replace(quantity, ',', ''), '[+-]?[0-9]+(\.[0-9]+)?')
+              THEN CAST(replace(quantity, ',', '') AS DECIMAL(38,0)) END AS QUANTITY,
+         CASE WHEN regexp_full_match(replace(discount, ',', ''), '[+-]?[0-9]+(\.[0-9]+)?')
+              THEN CAST(replace(discount, ',', '') AS DECIMAL(38,0)) END AS DISCOUNT,
+         CASE WHEN regexp_full_match(replace(profit, ',', ''), '[+-]?[0-9]+(\.[0-9]+)?')
+              THEN CAST(replace(profit, ',', '') AS DECIMAL(38,0)) END AS PROFIT
+  FROM usa_orders),
+targets AS (
+  SELECT ORDER_MONTH, CATEGORY, TARGET_AMOUNT, TARGET_DATE,
+         CAST(year(TARGET_DATE) AS INTEGER) AS YEAR, CAST(month(TARGET_DATE) AS INTEGER) AS MONTH
+  FROM (
+    SELECT order_month AS ORDER_MONTH, category AS CATEGORY,
+           CAST(replace(target, ',', '') AS DECIMAL(38,0)) AS TARGET_AMOUNT,
+           CASE WHEN regexp_full_match(order_month, '(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)-[0-9]{2}')
+                THEN make_date(CAST(right(order_month, 2) AS INTEGER)
+                               + CASE WHEN CAST(right(order_month, 2) AS INTEGER) >= 70 THEN 1900 ELSE 2000 END,
+                               list_position(['Jan', 'Feb', 'Mar', 'Apr', 'May', 'Jun',
+                                              'Jul', 'Aug', 'Sep', 'Oct', 'Nov', 'Dec'], left(order_month, 3)),
+                               1) END AS TARGET_DATE
+    FROM india_sales_targets)),
 fact AS (
   SELECT DISTINCT * FROM (SELECT * FROM india UNION ALL SELECT * FROM usa UNION ALL SELECT * FROM uk)),
 std AS (
@@ -71,7 +103,30 @@ std AS (
                       WHEN 'Unspecified' THEN 'Unknown' WHEN 'European Community' THEN 'Europe'
                       ELSE COUNTRY END AS COUNTRY,
          STATE, CITY, CATEGORY, SUB_CATEGORY, PRODUCT_ID, PRODUCT_NAME, QUANTITY, SALES_AMOUNT, PROFIT
-  FROM fact)
+  FROM fact),
+trend AS (
+  SELECT CAST(year(ORDER_DATE) AS INTEGER) AS YEAR, CAST(month(ORDER_DATE) AS INTEGER) AS MONTH, COUNTRY,
+         CAST(sum(SALES_AMOUNT) AS DECIMAL(38,0)) AS TOTAL_SALES,
+         CAST(sum(QUANTITY) AS DECIMAL(38,0)) AS TOTAL_QUANTITY,
+         CAST(sum(PROFIT) AS DECIMAL(38,0)) AS TOTAL_PROFIT
+  FROM std GROUP BY ALL),
+products AS (
+  SELECT *, CAST(row_number() OVER (
+           PARTITION BY COUNTRY
+           ORDER BY TOTAL_SALES DESC NULLS FIRST, PRODUCT_ID ASC NULLS LAST, PRODUCT_NAME ASC NULLS LAST)
+         AS INTEGER) AS PRODUCT_RANK
+  FROM (SELECT COUNTRY, PRODUCT_ID, PRODUCT_NAME,
+               CAST(sum(SALES_AMOUNT) AS DECIMAL(38,0)) AS TOTAL_SALES,
+               CAST(sum(QUANTITY) AS DECIMAL(38,0)) AS TOTAL_QUANTITY,
+               CAST(sum(PROFIT) AS DECIMAL(38,0)) AS TOTAL_PROFIT
+        FROM std GROUP BY ALL)),
+activity AS (
+  SELECT a.CUSTOMER_ID, a.MONTH_START, f.COHORT_MONTH
+  FROM (SELECT DISTINCT CUSTOMER_ID, CAST(date_trunc('month', ORDER_DATE) AS DATE) AS MONTH_START
+        FROM uk_lines WHERE CUSTOMER_ID IS NOT NULL AND NOT IS_RETURN AND ORDER_DATE IS NOT NULL) a
+  JOIN (SELECT CUSTOMER_ID, min(CAST(date_trunc('month', ORDER_DATE) AS DATE)) AS COHORT_MONTH
+        FROM uk_lines WHERE CUSTOMER_ID IS NOT NULL AND NOT IS_RETURN AND ORDER_DATE IS NOT NULL
+        GROUP BY ALL) f USING (CUSTOMER_ID))
 """
 
 
@@ -185,6 +240,245 @@ SELECT city AS CITY, count(DISTINCT trim(state)) AS STATE_COUNT, count(*) AS ORD
 FROM india_orders WHERE city IS NOT NULL AND state IS NOT NULL
 GROUP BY ALL HAVING count(DISTINCT trim(state)) >= 2"""
 
+PARSE_TARGET_MONTHS_SQL = _with("""
+SELECT ORDER_MONTH, CATEGORY, TARGET_AMOUNT, TARGET_DATE, YEAR, MONTH FROM targets""")
+
+TARGETS_WITHOUT_SALES_SQL = _with("""
+SELECT t.ORDER_MONTH, t.CATEGORY, t.TARGET_AMOUNT FROM targets t
+WHERE NOT EXISTS (
+  SELECT 1 FROM std s
+  WHERE s.COUNTRY = 'INDIA' AND year(s.ORDER_DATE) = t.YEAR AND month(s.ORDER_DATE) = t.MONTH
+    AND s.CATEGORY = t.CATEGORY)""")
+
+INDIA_TARGET_ATTAINMENT_BY_QUARTER_SQL = _with("""
+SELECT a.YEAR, a.QUARTER, a.CATEGORY, a.ACTUAL_SALES,
+       CAST(q.TARGET AS DECIMAL(38,0)) AS TARGET_AMOUNT,
+       CASE WHEN q.TARGET <> 0 THEN CAST(a.ACTUAL_SALES AS DOUBLE) / CAST(q.TARGET AS DOUBLE) END AS ATTAINMENT
+FROM (SELECT CAST(year(ORDER_DATE) AS INTEGER) AS YEAR, CAST(quarter(ORDER_DATE) AS INTEGER) AS QUARTER,
+             CATEGORY, CAST(sum(SALES_AMOUNT) AS DECIMAL(38,0)) AS ACTUAL_SALES
+      FROM fact WHERE COUNTRY = 'INDIA' GROUP BY ALL) a
+LEFT JOIN (SELECT YEAR, CAST(quarter(TARGET_DATE) AS INTEGER) AS QUARTER, CATEGORY,
+                  sum(TARGET_AMOUNT) AS TARGET
+           FROM targets WHERE TARGET_DATE IS NOT NULL GROUP BY ALL) q
+  ON a.YEAR = q.YEAR AND a.QUARTER = q.QUARTER AND a.CATEGORY = q.CATEGORY""")
+
+CATEGORY_SHARE_OF_COUNTRY_SQL = _with("""
+SELECT c.COUNTRY, c.CATEGORY, c.TOTAL_SALES, t.COUNTRY_SALES,
+       CASE WHEN t.COUNTRY_SALES <> 0
+            THEN CAST(c.TOTAL_SALES AS DOUBLE) / CAST(t.COUNTRY_SALES AS DOUBLE) END AS SHARE
+FROM (SELECT COUNTRY, CATEGORY, CAST(sum(SALES_AMOUNT) AS DECIMAL(38,0)) AS TOTAL_SALES
+      FROM std GROUP BY ALL) c
+JOIN (SELECT COUNTRY, CAST(sum(SALES_AMOUNT) AS DECIMAL(38,0)) AS COUNTRY_SALES
+      FROM std GROUP BY ALL) t ON c.COUNTRY IS NOT DISTINCT FROM t.COUNTRY""")
+
+MONTH_OVER_MONTH_GROWTH_SQL = _with("""
+SELECT a.COUNTRY, a.YEAR, a.MONTH, a.TOTAL_SALES, b.TOTAL_SALES AS PREV_SALES,
+       CASE WHEN b.TOTAL_SALES <> 0
+            THEN CAST(a.TOTAL_SALES - b.TOTAL_SALES AS DOUBLE) / CAST(b.TOTAL_SALES AS DOUBLE) END AS GROWTH
+FROM trend a LEFT JOIN trend b
+  ON a.COUNTRY IS NOT DISTINCT FROM b.COUNTRY AND a.YEAR * 12 + a.MONTH - 1 = b.YEAR * 12 + b.MONTH
+WHERE a.YEAR IS NOT NULL""")
+
+RUNNING_YEAR_TO_DATE_SALES_SQL = _with("""
+SELECT COUNTRY, YEAR, MONTH, TOTAL_SALES,
+       CAST(sum(TOTAL_SALES) OVER (PARTITION BY COUNTRY, YEAR ORDER BY MONTH
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(38,0)) AS YTD_SALES
+FROM trend WHERE YEAR IS NOT NULL""")
+
+PRODUCT_SALES_PARETO_SQL = _with("""
+SELECT COUNTRY, PRODUCT_RANK, PRODUCT_ID, PRODUCT_NAME, TOTAL_SALES, CUM_SALES,
+       CASE WHEN TOT <> 0 THEN CAST(CUM_SALES AS DOUBLE) / CAST(TOT AS DOUBLE) END AS CUM_SHARE,
+       CASE WHEN PRODUCT_RANK = 1 THEN true
+            ELSE coalesce(CASE WHEN TOT <> 0 THEN CAST(CUM_SALES - coalesce(TOTAL_SALES, 0) AS DOUBLE)
+                                                  / CAST(TOT AS DOUBLE) END < 0.8, false) END AS CORE
+FROM (SELECT *,
+             CAST(sum(coalesce(TOTAL_SALES, 0)) OVER (PARTITION BY COUNTRY ORDER BY PRODUCT_RANK
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(38,0)) AS CUM_SALES,
+             sum(coalesce(TOTAL_SALES, 0)) OVER (PARTITION BY COUNTRY) AS TOT
+      FROM products)""")
+
+USA_REGION_STATE_SALES_SQL = _with("""
+SELECT REGION, STATE, CAST(sum(SALES) AS DECIMAL(38,0)) AS TOTAL_SALES,
+       CAST(sum(PROFIT) AS DECIMAL(38,0)) AS TOTAL_PROFIT,
+       count(DISTINCT CUSTOMER_ID) AS CUSTOMERS, count(DISTINCT ORDER_ID) AS ORDERS
+FROM (SELECT DISTINCT * EXCLUDE (ROW_ID) FROM raw_usa) GROUP BY ALL""")
+
+USA_CUSTOMER_RANKING_SQL = _with("""
+SELECT *, CAST(row_number() OVER (ORDER BY TOTAL_SALES DESC NULLS LAST, CUSTOMER_ID ASC) AS INTEGER) AS CUSTOMER_RANK
+FROM (SELECT CUSTOMER_ID, count(DISTINCT ORDER_ID) AS ORDERS,
+             CAST(sum(SALES) AS DECIMAL(38,0)) AS TOTAL_SALES, CAST(sum(PROFIT) AS DECIMAL(38,0)) AS TOTAL_PROFIT,
+             min(ORDER_DATE) AS FIRST_ORDER, max(ORDER_DATE) AS LAST_ORDER
+      FROM (SELECT DISTINCT * EXCLUDE (ROW_ID) FROM raw_usa)
+      WHERE CUSTOMER_ID IS NOT NULL GROUP BY ALL)""")
+
+USA_DISCOUNT_IMPACT_SQL = r"""
+SELECT CATEGORY, DISCOUNT, count(*) AS LINES,
+       CAST(sum(S) AS DECIMAL(38,2)) AS TOTAL_SALES, CAST(sum(P) AS DECIMAL(38,2)) AS TOTAL_PROFIT,
+       CASE WHEN sum(S) <> 0 THEN CAST(sum(P) AS DOUBLE) / CAST(sum(S) AS DOUBLE) END AS MARGIN
+FROM (SELECT category AS CATEGORY,
+             CASE WHEN regexp_full_match(replace(discount, ',', ''), '[+-]?[0-9]+(\.[0-9]+)?')
+                  THEN CAST(replace(discount, ',', '') AS DECIMAL(38,2)) END AS DISCOUNT,
+             CASE WHEN regexp_full_match(replace(sales, ',', ''), '[+-]?[0-9]+(\.[0-9]+)?')
+                  THEN CAST(replace(sales, ',', '') AS DECIMAL(38,2)) END AS S,
+             CASE WHEN regexp_full_match(replace(profit, ',', ''), '[+-]?[0-9]+(\.[0-9]+)?')
+                  THEN CAST(replace(profit, ',', '') AS DECIMAL(38,2)) END AS P
+      FROM usa_orders)
+GROUP BY CATEGORY, DISCOUNT"""
+
+UK_CUSTOMER_TOTALS_SQL = _with("""
+SELECT CUSTOMER_ID,
+       count(DISTINCT ORDER_ID) FILTER (WHERE NOT IS_RETURN) AS INVOICES,
+       count(DISTINCT ORDER_ID) FILTER (WHERE IS_RETURN) AS RETURNS,
+       CAST(sum(SALES_AMOUNT) AS DECIMAL(38,0)) AS TOTAL_AMOUNT,
+       min(ORDER_DATE) AS FIRST_ORDER, max(ORDER_DATE) AS LAST_ORDER
+FROM uk_lines WHERE CUSTOMER_ID IS NOT NULL GROUP BY CUSTOMER_ID""")
+
+UK_RETURNS_BY_PRODUCT_SQL = _with("""
+SELECT PRODUCT_ID, SOLD_QUANTITY, RETURNED_QUANTITY, RETURN_LINES,
+       CASE WHEN SOLD_QUANTITY <> 0
+            THEN CAST(RETURNED_QUANTITY AS DOUBLE) / CAST(SOLD_QUANTITY AS DOUBLE) END AS RETURN_RATE
+FROM (SELECT PRODUCT_ID,
+             CAST(coalesce(sum(QUANTITY) FILTER (WHERE NOT IS_RETURN), 0) AS DECIMAL(38,0)) AS SOLD_QUANTITY,
+             CAST(coalesce(sum(-QUANTITY) FILTER (WHERE IS_RETURN), 0) AS DECIMAL(38,0)) AS RETURNED_QUANTITY,
+             count(*) FILTER (WHERE IS_RETURN) AS RETURN_LINES
+      FROM uk_lines GROUP BY PRODUCT_ID)""")
+
+HOURLY_SALES_PROFILE_SQL = _with("""
+SELECT CAST(isodow(ORDER_DATE) AS INTEGER) AS WEEKDAY, CAST(hour(ORDER_DATE) AS INTEGER) AS HOUR,
+       count(*) AS LINES, count(DISTINCT ORDER_ID) AS INVOICES,
+       CAST(sum(SALES_AMOUNT) AS DECIMAL(38,0)) AS TOTAL_AMOUNT
+FROM (SELECT DISTINCT * FROM uk) GROUP BY ALL""")
+
+UK_PRODUCT_PRICE_RANGE_SQL = _with(r"""
+SELECT STOCK_CODE, count(*) AS LINES, count(PRICE) AS PRICED_LINES, min(PRICE) AS MIN_PRICE,
+       max(PRICE) AS MAX_PRICE, count(DISTINCT PRICE) AS DISTINCT_PRICES
+FROM (SELECT v[2] AS STOCK_CODE,
+             CASE WHEN regexp_full_match(replace(v[6], ',', ''), '[+-]?[0-9]+(\.[0-9]+)?')
+                  THEN CAST(replace(v[6], ',', '') AS DECIMAL(38,2)) END AS PRICE
+      FROM (SELECT DISTINCT v FROM uk_land))
+WHERE STOCK_CODE IS NOT NULL GROUP BY STOCK_CODE""")
+
+CUSTOMER_COHORT_RETENTION_SQL = _with("""
+SELECT a.COHORT_MONTH, CAST(date_diff('month', a.COHORT_MONTH, a.MONTH_START) AS INTEGER) AS MONTHS_SINCE,
+       s.N AS COHORT_SIZE, count(*) AS ACTIVE_CUSTOMERS, CAST(count(*) AS DOUBLE) / s.N AS RETENTION
+FROM activity a
+JOIN (SELECT COHORT_MONTH, count(DISTINCT CUSTOMER_ID) AS N FROM activity GROUP BY ALL) s
+  ON a.COHORT_MONTH = s.COHORT_MONTH
+GROUP BY a.COHORT_MONTH, MONTHS_SINCE, s.N""")
+
+NEW_VS_RETURNING_CUSTOMERS_MONTHLY_SQL = _with("""
+SELECT CAST(year(MONTH_START) AS INTEGER) AS YEAR, CAST(month(MONTH_START) AS INTEGER) AS MONTH,
+       count(*) FILTER (WHERE MONTH_START = COHORT_MONTH) AS NEW_CUSTOMERS,
+       count(*) FILTER (WHERE MONTH_START > COHORT_MONTH) AS RETURNING_CUSTOMERS
+FROM activity GROUP BY ALL""")
+
+CUSTOMER_RFM_SCORES_SQL = _with("""
+, base AS (
+  SELECT p.CUSTOMER_ID,
+         CAST(date_diff('day', CAST(p.LATEST AS DATE),
+                        (SELECT CAST(max(ORDER_DATE) AS DATE) + 1 FROM uk_lines)) AS INTEGER) AS RECENCY_DAYS,
+         p.FREQUENCY, t.MONETARY
+  FROM (SELECT CUSTOMER_ID, max(ORDER_DATE) AS LATEST, count(DISTINCT ORDER_ID) AS FREQUENCY
+        FROM uk_lines WHERE CUSTOMER_ID IS NOT NULL AND NOT IS_RETURN GROUP BY ALL) p
+  LEFT JOIN (SELECT CUSTOMER_ID, CAST(sum(SALES_AMOUNT) AS DECIMAL(38,0)) AS MONETARY
+             FROM uk_lines WHERE CUSTOMER_ID IS NOT NULL GROUP BY ALL) t USING (CUSTOMER_ID))
+SELECT b.CUSTOMER_ID, b.RECENCY_DAYS, b.FREQUENCY, b.MONETARY,
+       CAST(least(5, 1 + (5 * (SELECT count(*) FROM base x WHERE x.RECENCY_DAYS > b.RECENCY_DAYS))
+                        // (SELECT count(RECENCY_DAYS) FROM base)) AS INTEGER) AS R_SCORE,
+       CAST(least(5, 1 + (5 * (SELECT count(*) FROM base x WHERE x.FREQUENCY < b.FREQUENCY))
+                        // (SELECT count(FREQUENCY) FROM base)) AS INTEGER) AS F_SCORE,
+       CASE WHEN b.MONETARY IS NOT NULL THEN
+       CAST(least(5, 1 + (5 * (SELECT count(*) FROM base x WHERE x.MONETARY < b.MONETARY))
+                        // (SELECT count(MONETARY) FROM base)) AS INTEGER) END AS M_SCORE
+FROM base b""")
+
+UK_LATE_ARRIVALS_SQL = _with("""
+SELECT LINE_ID, ORDER_ID, ORDER_DATE, SEEN_MAX,
+       CAST(floor(date_diff('second', ORDER_DATE, SEEN_MAX) / 86400) AS INTEGER) AS DAYS_LATE
+FROM (SELECT LINE_ID, ORDER_ID, ORDER_DATE,
+             max(ORDER_DATE) OVER (ORDER BY LINE_ID ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS SEEN_MAX
+      FROM raw_uk)
+WHERE date_diff('second', ORDER_DATE, SEEN_MAX) > 168 * 3600""")
+
+FEED_QUALITY_SUMMARY_SQL = _with("""
+SELECT 'india_orders' AS FEED, (SELECT count(*) FROM india_orders) AS INPUT_ROWS,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM india_orders)) AS DISTINCT_ROWS,
+       (SELECT count(*) FROM india_orders WHERE order_id IS NULL) AS NULL_KEY_ROWS
+UNION ALL
+SELECT 'india_order_details', (SELECT count(*) FROM india_order_details),
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM india_order_details)),
+       (SELECT count(*) FROM india_order_details WHERE order_id IS NULL)
+UNION ALL
+SELECT 'india_sales_targets', (SELECT count(*) FROM india_sales_targets),
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM india_sales_targets)), 0
+UNION ALL
+SELECT 'usa_orders', (SELECT count(*) FROM usa_orders),
+       (SELECT count(*) FROM (SELECT DISTINCT * EXCLUDE (row_id) FROM usa_orders)),
+       (SELECT count(*) FROM usa_orders WHERE order_id IS NULL)
+UNION ALL
+SELECT 'uk_invoice_lines', (SELECT count(*) FROM uk_invoice_lines),
+       (SELECT count(DISTINCT line) FROM uk_invoice_lines),
+       (SELECT count(*) FROM uk_invoice_lines) - (SELECT count(*) FROM uk_land)
+       + (SELECT count(*) FROM uk_land WHERE v[1] IS NULL OR v[1] = '')""")
+
+FACT_FEED_RECONCILIATION_SQL = _with("""
+SELECT 'INDIA' AS FEED, (SELECT count(*) FROM india_order_details) AS INPUT_ROWS,
+       (SELECT count(*) FROM india_order_details) AS RAW_ROWS,
+       (SELECT count(*) FROM india) AS CONFORMED_ROWS,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM india)) AS DISTINCT_ROWS,
+       (SELECT CAST(sum(SALES_AMOUNT) AS DECIMAL(38,0)) FROM (SELECT DISTINCT * FROM india)) AS SALES_AMOUNT
+UNION ALL
+SELECT 'USA', (SELECT count(*) FROM usa_orders), (SELECT count(*) FROM usa_orders), (SELECT count(*) FROM usa),
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM usa)),
+       (SELECT CAST(sum(SALES_AMOUNT) AS DECIMAL(38,0)) FROM (SELECT DISTINCT * FROM usa))
+UNION ALL
+SELECT 'UK', (SELECT count(*) FROM uk_invoice_lines), (SELECT count(*) FROM raw_uk), (SELECT count(*) FROM uk),
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM uk)),
+       (SELECT CAST(sum(SALES_AMOUNT) AS DECIMAL(38,0)) FROM (SELECT DISTINCT * FROM uk))""")
+
+# Marts and the fact, without their load stamp (INSERT_DTS is the write instant).
+SALES_BY_COUNTRY_SQL = _with("""
+SELECT COUNTRY, CAST(sum(SALES_AMOUNT) AS DECIMAL(38,0)) AS TOTAL_SALES,
+       CAST(sum(QUANTITY) AS DECIMAL(38,0)) AS TOTAL_QUANTITY, CAST(sum(PROFIT) AS DECIMAL(38,0)) AS TOTAL_PROFIT
+FROM std GROUP BY COUNTRY""")
+
+CATEGORY_PERFORMANCE_SQL = _with("""
+SELECT COUNTRY, CATEGORY, TOTAL_SALES, TOTAL_QUANTITY, TOTAL_PROFIT,
+       CASE WHEN TOTAL_SALES IS NULL OR TOTAL_SALES = 0 THEN CAST(0 AS DECIMAL(38,6))
+            ELSE CAST(sign(TOTAL_PROFIT) * sign(TOTAL_SALES)
+                      * ((2 * abs(CAST(TOTAL_PROFIT AS HUGEINT)) * 1000000 + abs(CAST(TOTAL_SALES AS HUGEINT)))
+                         // (2 * abs(CAST(TOTAL_SALES AS HUGEINT)))) AS DECIMAL(38,0))
+                 * CAST(0.000001 AS DECIMAL(38,6)) END AS PROFIT_MARGIN
+FROM (SELECT COUNTRY, CATEGORY, CAST(sum(SALES_AMOUNT) AS DECIMAL(38,0)) AS TOTAL_SALES,
+             CAST(sum(QUANTITY) AS DECIMAL(38,0)) AS TOTAL_QUANTITY,
+             CAST(sum(PROFIT) AS DECIMAL(38,0)) AS TOTAL_PROFIT
+      FROM std GROUP BY ALL)""")
+
+MONTHLY_SALES_TREND_SQL = _with("SELECT * FROM trend")
+
+INDIA_SALES_VS_TARGET_SQL = _with("""
+SELECT a.YEAR, a.MONTH, a.CATEGORY, a.ACTUAL_SALES, t.TARGET_AMOUNT,
+       CAST(a.ACTUAL_SALES - t.TARGET_AMOUNT AS DECIMAL(38,0)) AS VARIANCE
+FROM (SELECT CAST(year(ORDER_DATE) AS INTEGER) AS YEAR, CAST(month(ORDER_DATE) AS INTEGER) AS MONTH,
+             CATEGORY, CAST(sum(SALES_AMOUNT) AS DECIMAL(38,0)) AS ACTUAL_SALES
+      FROM std WHERE COUNTRY = 'INDIA' GROUP BY ALL) a
+LEFT JOIN targets t ON a.YEAR = t.YEAR AND a.MONTH = t.MONTH AND a.CATEGORY = t.CATEGORY""")
+
+TOP_PRODUCTS_BY_REVENUE_SQL = _with("""
+SELECT COUNTRY, PRODUCT_ID, PRODUCT_NAME, TOTAL_SALES, TOTAL_QUANTITY, TOTAL_PROFIT, PRODUCT_RANK
+FROM products""")
+
+GLOBAL_SALES_ORDER_SQL = _with("SELECT * FROM fact")
+
+STAMPED_VIEW_SQL = {
+    "sales_by_country": SALES_BY_COUNTRY_SQL,
+    "category_performance": CATEGORY_PERFORMANCE_SQL,
+    "monthly_sales_trend": MONTHLY_SALES_TREND_SQL,
+    "india_sales_vs_target": INDIA_SALES_VS_TARGET_SQL,
+    "top_products_by_revenue": TOP_PRODUCTS_BY_REVENUE_SQL,
+    "global_sales_order": GLOBAL_SALES_ORDER_SQL,
+}
+
 # Name of each view and the SQL stating its result.
 VIEW_SQL = {
     "conform_india_orders": CONFORM_INDIA_ORDERS_SQL,
@@ -206,4 +500,24 @@ VIEW_SQL = {
     "usa_unparseable_measures": USA_UNPARSEABLE_MEASURES_SQL,
     "usa_ship_lead_time": USA_SHIP_LEAD_TIME_SQL,
     "india_city_state_conflicts": INDIA_CITY_STATE_CONFLICTS_SQL,
+    "parse_target_months": PARSE_TARGET_MONTHS_SQL,
+    "targets_without_sales": TARGETS_WITHOUT_SALES_SQL,
+    "india_target_attainment_by_quarter": INDIA_TARGET_ATTAINMENT_BY_QUARTER_SQL,
+    "category_share_of_country": CATEGORY_SHARE_OF_COUNTRY_SQL,
+    "month_over_month_growth": MONTH_OVER_MONTH_GROWTH_SQL,
+    "running_year_to_date_sales": RUNNING_YEAR_TO_DATE_SALES_SQL,
+    "product_sales_pareto": PRODUCT_SALES_PARETO_SQL,
+    "usa_region_state_sales": USA_REGION_STATE_SALES_SQL,
+    "usa_customer_ranking": USA_CUSTOMER_RANKING_SQL,
+    "usa_discount_impact": USA_DISCOUNT_IMPACT_SQL,
+    "uk_customer_totals": UK_CUSTOMER_TOTALS_SQL,
+    "uk_returns_by_product": UK_RETURNS_BY_PRODUCT_SQL,
+    "hourly_sales_profile": HOURLY_SALES_PROFILE_SQL,
+    "uk_product_price_range": UK_PRODUCT_PRICE_RANGE_SQL,
+    "customer_cohort_retention": CUSTOMER_COHORT_RETENTION_SQL,
+    "new_vs_returning_customers_monthly": NEW_VS_RETURNING_CUSTOMERS_MONTHLY_SQL,
+    "customer_rfm_scores": CUSTOMER_RFM_SCORES_SQL,
+    "uk_late_arrivals": UK_LATE_ARRIVALS_SQL,
+    "feed_quality_summary": FEED_QUALITY_SUMMARY_SQL,
+    "fact_feed_reconciliation": FACT_FEED_RECONCILIATION_SQL,
 }

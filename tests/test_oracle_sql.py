@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from orderflow.plans import analytics, sales
-from orderflow.plans.sales_sql import VIEW_SQL
+from orderflow.plans.sales_sql import STAMPED_VIEW_SQL, VIEW_SQL
 from orderflow.sources import feeds
 
 
@@ -46,3 +46,14 @@ def test_view_matches_sql(spark, sf001, duck, name):
     actual = sorted((tuple(_norm(v) for v in r) for r in got.collect()), key=_key)
     assert len(actual) == len(expected)
     assert actual == expected
+
+
+@pytest.mark.parametrize("name", sorted(STAMPED_VIEW_SQL))
+def test_stamped_view_matches_sql(spark, sf001, duck, name):
+    got = getattr(sales, name)(spark, sf001).drop("INSERT_DTS")
+    expected_rel = duck.sql(STAMPED_VIEW_SQL[name])
+    assert [c.upper() for c in expected_rel.columns] == got.columns
+    expected = sorted((tuple(_norm(v) for v in r) for r in expected_rel.fetchall()), key=_key)
+    actual = sorted((tuple(_norm(v) for v in r) for r in got.collect()), key=_key)
+    assert len(actual) == len(expected)
+    assert actual == expected
