@@ -9,10 +9,15 @@ headers).
 
 Layout under ``root`` (shared storage), one folder per batch in each part:
 
-* ``fact/batch=<id>``: lines first stored by that batch, with INSERT_DTS;
+* ``fact/batch=<id>/ORDER_MONTH=<yyyy-mm>``: lines first stored by that batch,
+  with INSERT_DTS, by order month;
 * ``india_headers/batch=<id>``, ``india_lines/batch=<id>``: typed India rows;
 * ``ledger/batch=<id>``: written last; a batch counts only once it is here.
 
+Looking up which lines of a batch are already stored reads only the order
+months the batch touches (partition pruning), and probes them against the
+batch's lines instead of shuffling the stored fact.
+
 A stop at any point leaves the batch uncommitted; its folders are ignored
 by readers and overwritten when the batch is merged again, so a resumed run
 neither loses nor duplicates lines, and re-merging a committed batch is a
@@ -66,18 +71,24 @@ class FactMerger:
     def is_committed(self, batch_id: int) -> bool:
         return self._exists(f"{self._path('ledger', batch_id)}/_SUCCESS")
 
-    def _committed_part(self, part: str, schema_df: DataFrame, exclude: int) -> DataFrame:
+    def _committed_part(self, part: str, schema_df: DataFrame, exclude: int,
+                        months=None) -> DataFrame:
         if not self._exists(self._path(part)):
             return schema_df.limit(0)
         stored = self.spark.read.parquet(self._path(part))
+        if months is not None:
+            stored = stored.where(F.col("ORDER_MONTH").isin(months) | F.col("ORDER_MONTH").isNull())
         live = stored.join(self.committed(), "batch", "left_semi").where(F.col("batch") != exclude)
-        return live.drop("batch")
+        return live.drop("batch", "ORDER_MONTH")
+
+    def _empty_fact(self) -> DataFrame:
+        return self.spark.createDataFrame([], schemas.FACT).withColumn(
+            "INSERT_DTS", F.lit(None).cast("timestamp"))
 
     def fact(self) -> DataFrame:
         """The merged fact: twelve data columns and the instant each line was first stored."""
-        empty = self.spark.createDataFrame([], schemas.FACT).withColumn(
-            "INSERT_DTS", F.lit(None).cast("timestamp"))
-        return self._committed_part("fact", empty, exclude=-1)
+        return self._committed_part("fact", self._empty_fact(), exclude=-1).select(
+            *schemas.FACT_COLUMNS, "INSERT_DTS")
 
     def merge(self, batch: FeedBatch) -> bool:
         """Merge one batch; returns False when it was already committed (nothing changes)."""
@@ -98,15 +109,32 @@ class FactMerger:
             conform.conform_india(old_headers, new_lines))
         usa = conform.conform_usa(raw.raw_usa_sales_order(landing.land_usa_orders(batch.usa_orders)))
         uk = conform.conform_uk(raw.raw_uk_sales_order(landing.land_uk_orders(batch.uk_invoice_lines)))
-        candidates = india.unionByName(usa).unionByName(uk).distinct()
-
-        stored = self.fact().drop("INSERT_DTS")
+        month = F.date_format("ORDER_DATE", "yyyy-MM")
+        candidates = (india.unionByName(usa).unionByName(uk).distinct()
+                      .withColumn("ORDER_MONTH", month)).persist()
+        # The months of one batch are bounded by the calendar.
+        months = [r[0] for r in candidates.select("ORDER_MONTH").distinct().collect()
+                  if r[0] is not None]
+        stored = self._committed_part("fact", self._empty_fact(), exclude=b, months=months)
+        keys = schemas.FACT_COLUMNS
+
+        def null_safe(left, right):
+            cond = None
+            for c in keys:
+                term = left[c].eqNullSafe(right[c])
+                cond = term if cond is None else cond & term
+            return cond
+
+        probe = candidates.select(*[F.col(c).alias(f"__c_{c}") for c in keys])
         cond = None
-        for c in schemas.FACT_COLUMNS:
-            term = candidates[c].eqNullSafe(stored[c])
+        for c in keys:
+            term = stored[c].eqNullSafe(probe[f"__c_{c}"])
             cond = term if cond is None else cond & term
-        fresh = candidates.join(stored, cond, "left_anti")
-        stamp_load_time(fresh).write.mode("overwrite").parquet(self._path("fact", b))
+        existing = stored.select(*keys).join(probe, cond, "left_semi")
+        fresh = candidates.join(existing, null_safe(candidates, existing), "left_anti")
+        (stamp_load_time(fresh).write.mode("overwrite").partitionBy("ORDER_MONTH")
+         .parquet(self._path("fact", b)))
+        candidates.unpersist()
         (self.spark.createDataFrame([(b,)], "batch bigint")
          .write.mode("overwrite").parquet(self._path("ledger", b)))
         return True
