@@ -144,9 +144,12 @@ def hourly_windows(spark: SparkSession, source: str, paths: StreamPaths,
                    lateness: str = "168 hours", max_files_per_trigger: int | None = None) -> DataFrame:
     """Hourly UK sales windows, each emitted once the watermark passes its end.
 
-    Lines arriving more than ``lateness`` behind the latest invoice time seen
-    are dropped rather than reopening closed windows; windows still open at
-    the end of the available input are emitted by a later run.
+    The watermark trails the latest invoice time seen by ``lateness``.  A line
+    whose time is behind the watermark committed by the previous micro-batch
+    is dropped instead of reopening a closed window (a line that arrives in the
+    same micro-batch that moves the watermark past it may still be counted, as
+    Spark only guarantees to keep lines within the allowance).  Windows still
+    open at the end of the available input are emitted by a later run.
     """
     typed = type_lines(read_line_stream(spark, source, max_files_per_trigger))
     event = typed.withColumn(

@@ -49,3 +49,26 @@ def test_country_totals_match_batch(spark, sf0001):
         F.sum("QUANTITY").cast("decimal(38,0)").alias("TOTAL_QUANTITY"),
         F.sum(F.col("QUANTITY") * F.col("UNIT_PRICE")).cast("decimal(38,0)").alias("TOTAL_SALES"))
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_hourly_windows_drop_lines_behind_the_watermark(spark):
+    # Invoice lines made up for the test, arriving in three files one after the other.
+    root = spark.sparkContext.getCheckpointDir() + f"/stream_{uuid.uuid4().hex}"
+    arrivals = [
+        [(1, "1,A,Mug,2,1/10/2020 9:05,1.00,7,United Kingdom"),
+         (2, "2,B,Pin,3,1/20/2020 10:15,2.00,7,United Kingdom")],
+        [(3, "3,D,Jar,1,1/25/2020 11:00,4.00,8,United Kingdom")],
+        # Fifteen days behind the latest time seen, beyond a one-day allowance: dropped.
+        [(4, "4,C,Cup,5,1/10/2020 9:30,1.00,8,United Kingdom")],
+    ]
+    for i, rows in enumerate(arrivals):
+        spark.createDataFrame(rows, "line_id long, line string").coalesce(1).write.parquet(
+            f"{root}/incoming/part_{i}")
+    paths = uk_stream.StreamPaths(f"{root}/windows")
+    out = uk_stream.hourly_windows(spark, f"{root}/incoming/*", paths, lateness="24 hours",
+                                   max_files_per_trigger=1)
+    rows = {str(r["WINDOW_START"]): (r["LINES"], int(r["TOTAL_QUANTITY"])) for r in out.collect()}
+    assert rows["2020-01-10 09:00:00"] == (1, 2)
+    assert rows["2020-01-20 10:00:00"] == (1, 3)
+    # Still open: its end is within the allowance of the latest time seen.
+    assert "2020-01-25 11:00:00" not in rows
