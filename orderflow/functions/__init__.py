@@ -1,12 +1,13 @@
 """Column-level functions: text parsing, dates and amounts."""
 
-from orderflow.functions.csvline import csv_fields, is_well_formed
+from orderflow.functions.csvline import csv_fields, field_value, is_well_formed, record_parts
 from orderflow.functions.parsing import (
     line_amount,
     parse_day_first_date,
     parse_invoice_time,
     parse_month_label,
     parse_number,
+    parse_timestamp,
     strip_separators,
     target_variance,
     try_parse_number,
@@ -14,7 +15,7 @@ from orderflow.functions.parsing import (
 )
 
 __all__ = [
-    "csv_fields", "is_well_formed", "line_amount", "parse_day_first_date",
-    "parse_invoice_time", "parse_month_label", "parse_number", "strip_separators",
+    "csv_fields", "field_value", "is_well_formed", "record_parts", "line_amount", "parse_day_first_date",
+    "parse_invoice_time", "parse_month_label", "parse_number", "parse_timestamp", "strip_separators",
     "target_variance", "try_parse_number", "year_month",
 ]

@@ -79,6 +79,21 @@ def parse_invoice_time(c, what: str = "invoice date") -> Column:
     return require_parsed(c, try_parse_invoice_time(c), what, T.TimestampNTZType())
 
 
+def parse_timestamp(c, fmt: str = "M/d/yyyy H:mm", what: str = "timestamp") -> Column:
+    """Strictly read a timestamp without time zone in the Spark datetime pattern ``fmt``.
+
+    The invoice pattern ``M/d/yyyy H:mm`` (zero padding optional) uses
+    :func:`parse_invoice_time`; other patterns are read with ``try_to_timestamp``
+    and turned into a wall-clock time without zone.  A non-NULL unreadable text
+    fails the job.
+    """
+    c = _col(c)
+    if fmt == "M/d/yyyy H:mm":
+        return parse_invoice_time(c, what)
+    parsed = F.to_timestamp_ntz(F.try_to_timestamp(c, F.lit(fmt)).cast(T.StringType()))
+    return require_parsed(c, parsed, what, T.TimestampNTZType())
+
+
 def parse_month_label(c, century_start: int = 1970) -> Column:
     """First day of the month named by a ``Mon-YY`` label such as ``Apr-18``.
 

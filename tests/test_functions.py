@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from orderflow.functions import (
     csv_fields, is_well_formed, parse_day_first_date, parse_invoice_time, parse_month_label,
-    parse_number, strip_separators, try_parse_number,
+    parse_number, parse_timestamp, strip_separators, try_parse_number,
 )
 
 
@@ -85,3 +85,12 @@ def test_csv_record_validation_and_split(spark):
     assert good[2][2] == ""
     assert good[3][0] is None and good[3][7] is None
     assert good[4][2] == '"quoted"' and good[4][5] == "1,250.00"
+
+
+def test_parse_timestamp_other_pattern(spark):
+    df = spark.createDataFrame([("2010-12-01 08:26",), (None,)], "s string")
+    got = [r[0] for r in df.select(parse_timestamp("s", "yyyy-MM-dd HH:mm")).collect()]
+    assert str(got[0]) == "2010-12-01 08:26:00" and got[1] is None
+    with pytest.raises(Exception, match="not a valid"):
+        spark.createDataFrame([("12/01/2010",)], "s string").select(
+            parse_timestamp("s", "yyyy-MM-dd HH:mm")).collect()
