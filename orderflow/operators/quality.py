@@ -68,13 +68,11 @@ def fact_feed_reconciliation(inputs: dict, raws: dict, conformed: dict) -> DataF
                     .agg(F.sum("__copies").cast("bigint").alias("CONFORMED_ROWS"),
                          F.count(F.lit(1)).cast("bigint").alias("DISTINCT_ROWS"),
                          F.sum("SALES_AMOUNT").cast(schemas.WHOLE).alias("SALES_AMOUNT")))
-        counts = (inputs[feed].agg(F.count(F.lit(1)).cast("bigint").alias("INPUT_ROWS"))
-                  .withColumn("__k", F.lit(1))
-                  .join(raws[feed].agg(F.count(F.lit(1)).cast("bigint").alias("RAW_ROWS"))
-                        .withColumn("__k", F.lit(1)), "__k")
-                  .join(distinct.withColumn("__k", F.lit(1)), "__k"))
-        frames.append(counts.select(
-            F.lit(feed).alias("FEED"), "INPUT_ROWS", "RAW_ROWS",
+        # The input and raw counts are scalar subqueries attached to the one-row summary.
+        frames.append(distinct.select(
+            F.lit(feed).alias("FEED"),
+            inputs[feed].agg(F.count(F.lit(1))).scalar().cast("bigint").alias("INPUT_ROWS"),
+            raws[feed].agg(F.count(F.lit(1))).scalar().cast("bigint").alias("RAW_ROWS"),
             F.coalesce("CONFORMED_ROWS", F.lit(0)).cast("bigint").alias("CONFORMED_ROWS"),
             "DISTINCT_ROWS", "SALES_AMOUNT"))
     return reduce(lambda a, b: a.unionByName(b), frames)
