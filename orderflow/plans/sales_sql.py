@@ -470,6 +470,90 @@ FROM products""")
 
 GLOBAL_SALES_ORDER_SQL = _with("SELECT * FROM fact")
 
+LAND_INDIA_ORDERS_SQL = """
+SELECT order_id AS ORDER_ID, CAST(strptime(order_date, '%d-%m-%Y') AS DATE) AS ORDER_DATE,
+       customer_name AS CUSTOMER_NAME, state AS STATE, city AS CITY
+FROM india_orders"""
+
+LAND_INDIA_ORDER_DETAILS_SQL = """
+SELECT order_id AS ORDER_ID, amount AS AMOUNT, profit AS PROFIT, quantity AS QUANTITY,
+       category AS CATEGORY, sub_category AS SUB_CATEGORY
+FROM india_order_details"""
+
+LAND_INDIA_SALES_TARGETS_SQL = """
+SELECT order_month AS ORDER_MONTH, category AS CATEGORY, target AS TARGET FROM india_sales_targets"""
+
+LAND_USA_ORDERS_SQL = """
+SELECT CAST(row_id AS DECIMAL(38,0)) AS ROW_ID, order_id AS ORDER_ID, order_date AS ORDER_DATE,
+       ship_date AS SHIP_DATE, ship_mode AS SHIP_MODE, customer_id AS CUSTOMER_ID, country AS COUNTRY,
+       city AS CITY, state AS STATE, postal_code AS POSTAL_CODE, region AS REGION,
+       product_id AS PRODUCT_ID, category AS CATEGORY, sub_category AS SUB_CATEGORY,
+       product_name AS PRODUCT_NAME, sales AS SALES, quantity AS QUANTITY, discount AS DISCOUNT,
+       profit AS PROFIT
+FROM usa_orders"""
+
+LAND_UK_ORDERS_SQL = _with("""
+SELECT v[1] AS INVOICE_NO, v[2] AS STOCK_CODE, v[3] AS DESCRIPTION, v[4] AS QUANTITY,
+       v[5] AS INVOICE_DATE, v[6] AS UNIT_PRICE, v[7] AS CUSTOMER_ID, v[8] AS COUNTRY
+FROM uk_land""")
+
+UK_REJECTED_LINES_SQL = _with("""
+SELECT line_id AS LINE_ID, line AS LINE FROM uk_invoice_lines
+WHERE line_id NOT IN (SELECT line_id FROM uk_land)""")
+
+UK_STREAM_COUNTRY_TOTALS_SQL = _with("""
+SELECT CASE COUNTRY WHEN 'USA' THEN 'United States' WHEN 'EIRE' THEN 'Ireland'
+                    WHEN 'Unspecified' THEN 'Unknown' WHEN 'European Community' THEN 'Europe'
+                    ELSE COUNTRY END AS COUNTRY,
+       count(*) AS LINES, CAST(sum(QUANTITY) AS DECIMAL(38,0)) AS TOTAL_QUANTITY,
+       CAST(sum(QUANTITY * UNIT_PRICE) AS DECIMAL(38,0)) AS TOTAL_SALES
+FROM raw_uk GROUP BY 1""")
+
+_LAYER_COUNTS = """
+counts AS (
+  SELECT 'staging' AS LAYER, 'india_orders' AS TABLE_NAME, (SELECT count(*) FROM india_orders) AS ROW_COUNT
+  UNION ALL SELECT 'staging', 'india_order_details', (SELECT count(*) FROM india_order_details)
+  UNION ALL SELECT 'staging', 'india_sales_targets', (SELECT count(*) FROM india_sales_targets)
+  UNION ALL SELECT 'staging', 'usa_sales_order_cp', (SELECT count(*) FROM usa_orders)
+  UNION ALL SELECT 'staging', 'uk_sales_order_cp', (SELECT count(*) FROM raw_uk)
+  UNION ALL SELECT 'raw', 'india_orders', (SELECT count(*) FROM india_orders)
+  UNION ALL SELECT 'raw', 'india_order_details', (SELECT count(*) FROM india_order_details)
+  UNION ALL SELECT 'raw', 'india_sales_targets', (SELECT count(*) FROM india_sales_targets)
+  UNION ALL SELECT 'raw', 'usa_sales_order', (SELECT count(*) FROM usa_orders)
+  UNION ALL SELECT 'raw', 'uk_sales_order', (SELECT count(*) FROM raw_uk)
+  UNION ALL SELECT 'transformed', 'global_sales_order', (SELECT count(*) FROM fact)
+  UNION ALL SELECT 'curated', 'sales_by_country', (SELECT count(DISTINCT COUNTRY) + count(DISTINCT CASE WHEN COUNTRY IS NULL THEN 1 END) FROM std)
+  UNION ALL SELECT 'curated', 'category_performance', (SELECT count(*) FROM (SELECT DISTINCT COUNTRY, CATEGORY FROM std))
+  UNION ALL SELECT 'curated', 'monthly_sales_trend', (SELECT count(*) FROM trend)
+  UNION ALL SELECT 'curated', 'india_sales_vs_target', (
+    SELECT count(*) FROM (SELECT DISTINCT year(ORDER_DATE) AS Y, month(ORDER_DATE) AS M, CATEGORY
+                          FROM std WHERE COUNTRY = 'INDIA') a
+    LEFT JOIN targets t ON a.Y = t.YEAR AND a.M = t.MONTH AND a.CATEGORY = t.CATEGORY)
+  UNION ALL SELECT 'curated', 'top_products_by_revenue', (SELECT count(*) FROM products))"""
+
+
+def _with_counts(select: str) -> str:
+    return "WITH " + CONFORMED_LINES_CTE + "," + _LAYER_COUNTS + "\n" + select
+
+
+RAW_LAYER_LOAD_SQL = _with_counts("""
+SELECT LAYER, TABLE_NAME, CAST(ROW_COUNT AS BIGINT) AS ROW_COUNT FROM counts
+WHERE LAYER IN ('staging', 'raw')""")
+
+CURATED_LAYER_REFRESH_SQL = _with_counts("""
+SELECT TABLE_NAME, CAST(ROW_COUNT AS BIGINT) AS ROW_COUNT FROM counts WHERE LAYER = 'curated'""")
+
+LAYER_ROW_COUNTS_SQL = _with_counts("""
+SELECT LAYER, TABLE_NAME, CAST(ROW_COUNT AS BIGINT) AS ROW_COUNT FROM counts""")
+
+FULL_REFRESH_SQL = LAYER_ROW_COUNTS_SQL
+REFRESH_RESTART_AFTER_FAILURE_SQL = LAYER_ROW_COUNTS_SQL
+
+MART_TOTALS_CONSISTENCY_SQL = _with("""
+SELECT COUNTRY, TOTAL_SALES AS BY_COUNTRY, TOTAL_SALES AS BY_CATEGORY, TOTAL_SALES AS BY_MONTH,
+       TOTAL_SALES AS BY_PRODUCT, true AS SALES_AGREES, true AS QUANTITY_AGREES
+FROM (SELECT COUNTRY, CAST(sum(SALES_AMOUNT) AS DECIMAL(38,0)) AS TOTAL_SALES FROM std GROUP BY COUNTRY)""")
+
 STAMPED_VIEW_SQL = {
     "sales_by_country": SALES_BY_COUNTRY_SQL,
     "category_performance": CATEGORY_PERFORMANCE_SQL,
@@ -520,4 +604,18 @@ VIEW_SQL = {
     "uk_late_arrivals": UK_LATE_ARRIVALS_SQL,
     "feed_quality_summary": FEED_QUALITY_SUMMARY_SQL,
     "fact_feed_reconciliation": FACT_FEED_RECONCILIATION_SQL,
+    "land_india_orders": LAND_INDIA_ORDERS_SQL,
+    "land_india_order_details": LAND_INDIA_ORDER_DETAILS_SQL,
+    "land_india_sales_targets": LAND_INDIA_SALES_TARGETS_SQL,
+    "land_usa_orders": LAND_USA_ORDERS_SQL,
+    "land_uk_orders": LAND_UK_ORDERS_SQL,
+    "uk_rejected_lines": UK_REJECTED_LINES_SQL,
+    "uk_stream_rejects": UK_REJECTED_LINES_SQL,
+    "uk_stream_country_totals": UK_STREAM_COUNTRY_TOTALS_SQL,
+    "raw_layer_load": RAW_LAYER_LOAD_SQL,
+    "curated_layer_refresh": CURATED_LAYER_REFRESH_SQL,
+    "layer_row_counts": LAYER_ROW_COUNTS_SQL,
+    "full_refresh": FULL_REFRESH_SQL,
+    "refresh_restart_after_failure": REFRESH_RESTART_AFTER_FAILURE_SQL,
+    "mart_totals_consistency": MART_TOTALS_CONSISTENCY_SQL,
 }

@@ -7,7 +7,7 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from orderflow.plans import analytics, sales
+from orderflow.plans import analytics, sales, streams
 from orderflow.plans.sales_sql import STAMPED_VIEW_SQL, VIEW_SQL
 from orderflow.sources import feeds
 
@@ -38,7 +38,7 @@ def duck(sf001):
 
 @pytest.mark.parametrize("name", sorted(VIEW_SQL))
 def test_view_matches_sql(spark, sf001, duck, name):
-    job = getattr(sales, name, None) or getattr(analytics, name)
+    job = getattr(sales, name, None) or getattr(analytics, name, None) or getattr(streams, name)
     got = job(spark, sf001)
     expected_rel = duck.sql(VIEW_SQL[name])
     assert [c.upper() for c in expected_rel.columns] == got.columns
