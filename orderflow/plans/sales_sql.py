@@ -554,6 +554,19 @@ SELECT COUNTRY, TOTAL_SALES AS BY_COUNTRY, TOTAL_SALES AS BY_CATEGORY, TOTAL_SAL
        TOTAL_SALES AS BY_PRODUCT, true AS SALES_AGREES, true AS QUANTITY_AGREES
 FROM (SELECT COUNTRY, CAST(sum(SALES_AMOUNT) AS DECIMAL(38,0)) AS TOTAL_SALES FROM std GROUP BY COUNTRY)""")
 
+BASKET_PRODUCT_PAIRS_SQL = _with("""
+, basket AS (
+  SELECT DISTINCT ORDER_ID, PRODUCT_ID FROM uk
+  WHERE ORDER_ID IS NOT NULL AND NOT starts_with(ORDER_ID, 'C') AND PRODUCT_ID IS NOT NULL),
+invoices AS (
+  SELECT count(DISTINCT ORDER_ID) AS N FROM uk
+  WHERE ORDER_ID IS NOT NULL AND NOT starts_with(ORDER_ID, 'C'))
+SELECT a.PRODUCT_ID AS PRODUCT_A, b.PRODUCT_ID AS PRODUCT_B, count(*) AS INVOICES,
+       CAST(count(*) AS DOUBLE) / (SELECT N FROM invoices) AS SUPPORT
+FROM basket a JOIN basket b ON a.ORDER_ID = b.ORDER_ID AND a.PRODUCT_ID < b.PRODUCT_ID
+GROUP BY a.PRODUCT_ID, b.PRODUCT_ID
+HAVING count(*) >= greatest(2, ceil(0.005 * (SELECT N FROM invoices)))""")
+
 STAMPED_VIEW_SQL = {
     "sales_by_country": SALES_BY_COUNTRY_SQL,
     "category_performance": CATEGORY_PERFORMANCE_SQL,
@@ -618,4 +631,5 @@ VIEW_SQL = {
     "full_refresh": FULL_REFRESH_SQL,
     "refresh_restart_after_failure": REFRESH_RESTART_AFTER_FAILURE_SQL,
     "mart_totals_consistency": MART_TOTALS_CONSISTENCY_SQL,
+    "basket_product_pairs": BASKET_PRODUCT_PAIRS_SQL,
 }
