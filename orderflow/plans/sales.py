@@ -63,26 +63,32 @@ def uk_load_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- raw -----------------------------------------------------------------------
 
 def raw_india_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Copy the landed India headers into raw.india_orders with a load stamp; blank rows stay."""
     return layers.raw_feed(spark, source_dir, feeds.INDIA_ORDERS)
 
 
 def raw_india_order_details(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Type the India lines (strict whole-unit amount, profit, quantity) into raw.india_order_details."""
     return layers.raw_feed(spark, source_dir, feeds.INDIA_ORDER_DETAILS)
 
 
 def raw_india_sales_targets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Type the India targets (strict whole-unit target) into raw.india_sales_targets."""
     return layers.raw_feed(spark, source_dir, feeds.INDIA_SALES_TARGETS)
 
 
 def raw_usa_sales_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rename the USA columns and parse its measures leniently into raw.usa_sales_order."""
     return layers.raw_feed(spark, source_dir, feeds.USA_ORDERS)
 
 
 def raw_uk_sales_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Type the UK invoice lines (lenient quantity and price, strict time) into raw.uk_sales_order."""
     return layers.raw_feed(spark, source_dir, feeds.UK_INVOICE_LINES)
 
 
 def raw_layer_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reload the five landing tables, then the five raw tables; one row count per table written."""
     return layers.raw_layer_load(spark, source_dir)
 
 
@@ -96,14 +102,17 @@ def provision_layers(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- transformed -------------------------------------------------------------
 
 def conform_india_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """India headers joined to their lines and fitted to the order-line schema."""
     return layers.conformed(spark, source_dir).india
 
 
 def conform_usa_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """USA lines fitted to the order-line schema (sales taken as is, discount not applied)."""
     return layers.conformed(spark, source_dir).usa
 
 
 def conform_uk_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """UK lines fitted to the order-line schema, with amount = quantity x unit price."""
     return layers.conformed(spark, source_dir).uk
 
 
@@ -124,10 +133,12 @@ def global_sales_order_cents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def standardize_countries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact lines with country spellings recoded to the reporting names the marts use."""
     return layers.standardized(spark, source_dir)
 
 
 def parse_target_months(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Targets with their Mon-YY labels read as calendar months (two-digit years pivot at 1970)."""
     return layers.target_months(spark, source_dir)
 
 
@@ -138,27 +149,32 @@ def _write_mart(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
 
 
 def sales_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mart: total sales, quantity and profit per reporting country, written to curated."""
     std = layers.standardized(spark, source_dir)
     return _write_mart(spark, "sales_by_country", marts.sales_by_country(std))
 
 
 def category_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mart: totals and profit margin per country and category, written to curated."""
     std = layers.standardized(spark, source_dir)
     return _write_mart(spark, "category_performance", marts.category_performance(std))
 
 
 def monthly_sales_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mart: totals per year, month and country, written to curated."""
     std = layers.standardized(spark, source_dir)
     return _write_mart(spark, "monthly_sales_trend", marts.monthly_sales_trend(std))
 
 
 def india_sales_vs_target(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mart: India monthly sales per category against target, with variance, written to curated."""
     std = layers.standardized(spark, source_dir)
     targets = layers.target_months(spark, source_dir)
     return _write_mart(spark, "india_sales_vs_target", marts.sales_vs_target(std, targets))
 
 
 def top_products_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mart: every product ranked within its country by sales, written to curated."""
     std = layers.standardized(spark, source_dir)
     return _write_mart(spark, "top_products_by_revenue", marts.top_products_by_revenue(std))
 
@@ -184,6 +200,7 @@ def curated_layer_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild all sixteen layer tables from the five feeds; returns every table's row count."""
     return layers.full_refresh(spark, source_dir)
 
 

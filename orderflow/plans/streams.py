@@ -15,6 +15,7 @@ from orderflow.streaming import uk_stream
 
 
 def stream_paths(spark: SparkSession, job: str, source: str) -> uk_stream.StreamPaths:
+    """Checkpoint and output folders of one streaming job over one source."""
     store = TableStore(spark)
     store.provision(["raw"])
     location = spark.catalog.getDatabase(store.database("raw")).locationUri.rstrip("/")
@@ -44,10 +45,12 @@ def uk_stream_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def uk_stream_country_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Running UK totals per reporting country, kept in the stream's state across restarts."""
     source = _source(source_dir)
     return uk_stream.country_totals(spark, source, stream_paths(spark, "uk_country_totals", source))
 
 
 def uk_stream_hourly_windows_watermark(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hourly UK sales windows, closed a week after the latest invoice time seen."""
     source = _source(source_dir)
     return uk_stream.hourly_windows(spark, source, stream_paths(spark, "uk_hourly_windows", source))
