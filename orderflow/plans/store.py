@@ -58,19 +58,22 @@ class TableStore:
         df.write.mode("errorifexists").parquet(path)
         table = self.qualified(layer, name)
         if not self.exists(layer, name):
-            self.spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
+            self._create(table, path, df.schema)
+        elif _same_columns(df.schema, self.spark.table(table).schema):
+            self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
         else:
-            new_schema = self.spark.read.parquet(path).schema
-            if _same_columns(new_schema, self.spark.table(table).schema):
-                self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
-            else:
-                side = self.qualified(layer, f"{name}__{uuid.uuid4().hex[:8]}")
-                self.spark.sql(f"CREATE TABLE {side} USING parquet LOCATION '{path}'")
-                self.spark.sql(f"DROP TABLE {table}")
-                self.spark.sql(f"ALTER TABLE {side} RENAME TO {table}")
+            side = self.qualified(layer, f"{name}__{uuid.uuid4().hex[:8]}")
+            self._create(side, path, df.schema)
+            self.spark.sql(f"DROP TABLE {table}")
+            self.spark.sql(f"ALTER TABLE {side} RENAME TO {table}")
         self.spark.catalog.refreshTable(table)
         return self.spark.table(table)
 
+    def _create(self, table: str, path: str, schema) -> None:
+        # The schema comes from the query, so an empty result still makes a typed table.
+        self.spark.catalog.createTable(table.replace("`", ""), path=path, source="parquet",
+                                       schema=schema)
+
     def row_counts(self, tables) -> DataFrame:
         """One ``(LAYER, TABLE_NAME, ROW_COUNT)`` row per stored ``(layer, name)``."""
         frames = [self.read(layer, name).agg(F.count(F.lit(1)).alias("ROW_COUNT"))

@@ -23,3 +23,12 @@ def test_replace_with_new_schema_and_counts(spark):
     assert store.read("curated", "m").columns == ["id", "y"]
     counts = store.row_counts([("curated", "m")]).collect()
     assert [tuple(r) for r in counts] == [("curated", "m", 3)]
+
+
+def test_replace_with_empty_result(spark):
+    store = TableStore(spark, prefix="storetest3_")
+    empty = spark.range(10).where("id < 0").selectExpr("CAST(id AS string) AS LINE")
+    assert store.replace(empty, "staging", "rejects").count() == 0
+    assert store.replace(spark.range(2).selectExpr("CAST(id AS string) AS LINE"),
+                         "staging", "rejects").count() == 2
+    assert store.replace(empty, "staging", "rejects").count() == 0
