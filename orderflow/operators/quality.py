@@ -103,3 +103,19 @@ def uk_late_arrivals(typed: DataFrame, lateness_hours: int = 168,
             .where(seen_secs > lateness_hours * 3600)
             .select("LINE_ID", "ORDER_ID", "ORDER_DATE", "SEEN_MAX",
                     F.floor(seen_secs / 86400).cast("int").alias("DAYS_LATE")))
+
+
+def feed_freshness(conformed: dict) -> DataFrame:
+    """Per regional feed: conformed lines, lines without a date, and the first and last order time.
+
+    A feed whose last order time lags the others, or whose line count drops,
+    points at a late or truncated delivery before the fact is rebuilt.
+    """
+    frames = [df.agg(
+        F.count(F.lit(1)).cast("bigint").alias("LINES"),
+        F.count(F.when(F.col("ORDER_DATE").isNull(), 1)).cast("bigint").alias("UNDATED_LINES"),
+        F.min("ORDER_DATE").alias("FIRST_ORDER"),
+        F.max("ORDER_DATE").alias("LAST_ORDER"),
+    ).select(F.lit(feed).alias("FEED"), "LINES", "UNDATED_LINES", "FIRST_ORDER", "LAST_ORDER")
+        for feed, df in conformed.items()]
+    return reduce(lambda a, b: a.unionByName(b), frames)

@@ -170,6 +170,12 @@ def feed_quality_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), profiles)
 
 
+def feed_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per regional feed: conformed lines, undated lines and the order-time span, to spot stale deliveries."""
+    c = layers.conformed(spark, source_dir)
+    return quality.feed_freshness({"INDIA": c.india, "USA": c.usa, "UK": c.uk})
+
+
 def india_orphan_order_details(spark: SparkSession, source_dir: str) -> DataFrame:
     """India lines that no header matches and that therefore never reach the fact."""
     return quality.india_orphan_order_details(_feed(spark, source_dir, feeds.INDIA_ORDER_DETAILS),

@@ -567,6 +567,14 @@ FROM basket a JOIN basket b ON a.ORDER_ID = b.ORDER_ID AND a.PRODUCT_ID < b.PROD
 GROUP BY a.PRODUCT_ID, b.PRODUCT_ID
 HAVING count(*) >= greatest(2, ceil(0.005 * (SELECT N FROM invoices)))""")
 
+FEED_FRESHNESS_SQL = _with("""
+SELECT 'INDIA' AS FEED, count(*) AS LINES, count(*) FILTER (WHERE ORDER_DATE IS NULL) AS UNDATED_LINES,
+       min(ORDER_DATE) AS FIRST_ORDER, max(ORDER_DATE) AS LAST_ORDER FROM india
+UNION ALL
+SELECT 'USA', count(*), count(*) FILTER (WHERE ORDER_DATE IS NULL), min(ORDER_DATE), max(ORDER_DATE) FROM usa
+UNION ALL
+SELECT 'UK', count(*), count(*) FILTER (WHERE ORDER_DATE IS NULL), min(ORDER_DATE), max(ORDER_DATE) FROM uk""")
+
 STAMPED_VIEW_SQL = {
     "sales_by_country": SALES_BY_COUNTRY_SQL,
     "category_performance": CATEGORY_PERFORMANCE_SQL,
@@ -632,4 +640,5 @@ VIEW_SQL = {
     "refresh_restart_after_failure": REFRESH_RESTART_AFTER_FAILURE_SQL,
     "mart_totals_consistency": MART_TOTALS_CONSISTENCY_SQL,
     "basket_product_pairs": BASKET_PRODUCT_PAIRS_SQL,
+    "feed_freshness": FEED_FRESHNESS_SQL,
 }
