@@ -32,3 +32,20 @@ def test_merge_equals_rebuild_and_is_idempotent(spark, sf0001):
     rebuilt = layers.fact(spark, sf0001).drop("INSERT_DTS")
     assert merged.count() == rebuilt.count()
     assert merged.exceptAll(rebuilt).count() == 0 and rebuilt.exceptAll(merged).count() == 0
+
+
+def test_interrupted_batch_is_ignored_then_redone(spark, sf0001):
+    root = spark.sparkContext.getCheckpointDir() + f"/merge_{uuid.uuid4().hex}"
+    merger = FactMerger(spark, root)
+    batches = _split(spark, sf0001, 2)
+    assert merger.merge(batches[0])
+    before = merger.fact().count()
+    # A stop part-way through batch 1: some of its output exists, its ledger entry does not.
+    merger.fact().limit(5).drop("INSERT_DTS").withColumn("INSERT_DTS", F.current_timestamp()) \
+        .withColumn("ORDER_MONTH", F.lit("2099-01")).write.mode("overwrite") \
+        .partitionBy("ORDER_MONTH").parquet(f"{root}/fact/batch=1")
+    assert merger.fact().count() == before
+    assert merger.merge(batches[1])
+    merged = merger.fact().drop("INSERT_DTS")
+    rebuilt = layers.fact(spark, sf0001).drop("INSERT_DTS")
+    assert merged.exceptAll(rebuilt).count() == 0 and rebuilt.exceptAll(merged).count() == 0

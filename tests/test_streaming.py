@@ -72,3 +72,21 @@ def test_hourly_windows_drop_lines_behind_the_watermark(spark):
     assert rows["2020-01-20 10:00:00"] == (1, 3)
     # Still open: its end is within the allowance of the latest time seen.
     assert "2020-01-25 11:00:00" not in rows
+
+
+def test_country_totals_carry_over_a_restart(spark, sf0001):
+    root = spark.sparkContext.getCheckpointDir() + f"/stream_{uuid.uuid4().hex}"
+    lines = feeds.read_feed(spark, sf0001, feeds.UK_INVOICE_LINES)
+    half = lines.agg(F.percentile_approx("line_id", 0.5)).first()[0]
+    lines.where(F.col("line_id") <= half).coalesce(1).write.parquet(f"{root}/incoming/part_0")
+    paths = uk_stream.StreamPaths(f"{root}/totals")
+    uk_stream.country_totals(spark, f"{root}/incoming/*", paths)
+    # The stream stops; more lines arrive; it restarts from its checkpoint.
+    lines.where(F.col("line_id") > half).coalesce(1).write.parquet(f"{root}/incoming/part_1")
+    got = uk_stream.country_totals(spark, f"{root}/incoming/*", paths)
+    typed = uk_stream.type_lines(lines).withColumn("COUNTRY", map_values("COUNTRY", COUNTRY_RECODING))
+    expected = typed.groupBy("COUNTRY").agg(
+        F.count(F.lit(1)).alias("LINES"),
+        F.sum("QUANTITY").cast("decimal(38,0)").alias("TOTAL_QUANTITY"),
+        F.sum(F.col("QUANTITY") * F.col("UNIT_PRICE")).cast("decimal(38,0)").alias("TOTAL_SALES"))
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
