@@ -27,6 +27,22 @@ def standardize_countries(fact: DataFrame, mapping: dict = COUNTRY_RECODING) ->
                          else F.col(c) for c in schemas.FACT_COLUMNS])
 
 
+def sales_grain(std: DataFrame) -> DataFrame:
+    """Fact lines summed to the finest grain any mart reports on.
+
+    One row per order month (as its first day), reporting country, category,
+    product id and product name, with SALES_AMOUNT, QUANTITY and PROFIT summed
+    (NULL when every value is NULL).  Every mart of this module gives the same
+    result over this grain as over the lines, since sums of partial sums are
+    exact, and the grain is bounded by products x months x countries rather
+    than by lines.
+    """
+    month = F.trunc(F.col("ORDER_DATE").cast("date"), "month").cast("timestamp_ntz")
+    return std.groupBy(month.alias("ORDER_DATE"), "COUNTRY", "CATEGORY", "PRODUCT_ID",
+                       "PRODUCT_NAME").agg(*[F.sum(c).alias(c) for c in
+                                             ["SALES_AMOUNT", "QUANTITY", "PROFIT"]])
+
+
 def sales_by_country(std: DataFrame, run_ts=None) -> DataFrame:
     """Total sales, quantity and profit per reporting country; a NULL-only sum stays NULL."""
     return stamp_load_time(grouped_totals(std, ["COUNTRY"], TOTALS), run_ts)

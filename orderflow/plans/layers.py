@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderflow.operators import conform, marts, raw
 from orderflow.plans.store import TableStore
+from orderflow.session import ensure_checkpoint_dir
 from orderflow.sources import feeds, landing
 
 # (staging table, raw table) per feed, as the layers name them.
@@ -173,10 +174,17 @@ def mart_frames(std: DataFrame, targets: DataFrame, run_ts=None) -> dict:
 
 
 def curated_refresh_from_store(spark: SparkSession, store: TableStore, run_ts=None) -> DataFrame:
-    """Rebuild the five marts from the stored fact and raw targets, each replacing its table."""
+    """Rebuild the five marts from the stored fact and raw targets, each replacing its table.
+
+    The fact is read once: it is summed to the marts' finest grain, which is
+    checkpointed, and each mart aggregates that grain further.
+    """
     std = marts.standardize_countries(store.read("transformed", FACT_TABLE))
+    # One pass over the fact: the marts are all sums over this checkpointed grain.
+    ensure_checkpoint_dir(spark)
+    grain = marts.sales_grain(std).checkpoint(eager=True)
     targets = marts.parse_target_months(store.read("raw", RAW_TABLES[feeds.INDIA_SALES_TARGETS]))
-    for name, df in mart_frames(std, targets, run_ts).items():
+    for name, df in mart_frames(grain, targets, run_ts).items():
         store.replace(df, "curated", name)
     return store.row_counts([("curated", m) for m in MART_TABLES]).select("TABLE_NAME", "ROW_COUNT")
 

@@ -52,3 +52,13 @@ def test_full_refresh_rerun_changes_only_stamps(spark, sf0001):
     for (layer, name), rows in first.items():
         again = store.read(layer, name).drop("INSERT_DTS").collect()
         assert sorted(map(repr, again)) == sorted(map(repr, rows)), (layer, name)
+
+
+def test_curated_refresh_equals_marts_over_lines(spark, sf0001):
+    from orderflow.plans import sales
+    store = TableStore(spark, prefix=f"grain{uuid.uuid4().hex[:6]}_")
+    layers.full_refresh(spark, sf0001, store)
+    for name in layers.MART_TABLES:
+        stored = store.read("curated", name).drop("INSERT_DTS")
+        direct = getattr(sales, name)(spark, sf0001).drop("INSERT_DTS")
+        assert stored.exceptAll(direct).count() == 0 and direct.exceptAll(stored).count() == 0, name
