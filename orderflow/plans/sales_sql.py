@@ -575,6 +575,45 @@ SELECT 'USA', count(*), count(*) FILTER (WHERE ORDER_DATE IS NULL), min(ORDER_DA
 UNION ALL
 SELECT 'UK', count(*), count(*) FILTER (WHERE ORDER_DATE IS NULL), min(ORDER_DATE), max(ORDER_DATE) FROM uk""")
 
+RAW_INDIA_ORDERS_SQL = LAND_INDIA_ORDERS_SQL
+RAW_INDIA_ORDER_DETAILS_SQL = _with("SELECT * FROM ind_d")
+RAW_INDIA_SALES_TARGETS_SQL = _with("SELECT ORDER_MONTH, CATEGORY, TARGET_AMOUNT FROM targets")
+RAW_USA_SALES_ORDER_SQL = _with("SELECT * FROM raw_usa")
+RAW_UK_SALES_ORDER_SQL = _with("SELECT * EXCLUDE (LINE_ID) FROM raw_uk")
+GLOBAL_SALES_ORDER_ALL_LINES_SQL = _with(
+    "SELECT * FROM india UNION ALL SELECT * FROM usa UNION ALL SELECT * FROM uk")
+TOP_PRODUCTS_TOP_N_SQL = _with("""
+SELECT COUNTRY, PRODUCT_ID, PRODUCT_NAME, TOTAL_SALES, TOTAL_QUANTITY, TOTAL_PROFIT, PRODUCT_RANK
+FROM products WHERE PRODUCT_RANK <= 10""")
+
+# The same lines with money kept to the cent: each swap below must apply exactly once.
+_CENTS_SWAPS = [
+    ("CAST(replace(amount, ',', '') AS DECIMAL(38,0)) AS AMOUNT",
+     "CAST(replace(amount, ',', '') AS DECIMAL(38,2)) AS AMOUNT"),
+    ("CAST(replace(profit, ',', '') AS DECIMAL(38,0)) AS PROFIT,\n         CAST(quantity",
+     "CAST(replace(profit, ',', '') AS DECIMAL(38,2)) AS PROFIT,\n         CAST(quantity"),
+    ("THEN CAST(replace(sales, ',', '') AS DECIMAL(38,0)) END AS SALES_AMOUNT",
+     "THEN CAST(replace(sales, ',', '') AS DECIMAL(38,2)) END AS SALES_AMOUNT"),
+    ("THEN CAST(replace(profit, ',', '') AS DECIMAL(38,0)) END AS PROFIT\n  FROM usa_orders),\nuk_split",
+     "THEN CAST(replace(profit, ',', '') AS DECIMAL(38,2)) END AS PROFIT\n  FROM usa_orders),\nuk_split"),
+    ("THEN CAST(replace(v[6], ',', '') AS DECIMAL(38,0)) END AS UNIT_PRICE",
+     "THEN CAST(replace(v[6], ',', '') AS DECIMAL(38,2)) END AS UNIT_PRICE"),
+    ("CAST(QUANTITY * UNIT_PRICE AS DECIMAL(38,0)) AS SALES_AMOUNT,\n         CAST(NULL AS DECIMAL(38,0)) AS PROFIT",
+     "CAST(QUANTITY * UNIT_PRICE AS DECIMAL(38,2)) AS SALES_AMOUNT,\n         CAST(NULL AS DECIMAL(38,2)) AS PROFIT"),
+]
+
+
+def _cents_cte() -> str:
+    text = CONFORMED_LINES_CTE
+    for old, new in _CENTS_SWAPS:
+        if text.count(old) != 1:
+            raise ValueError(f"cent-precision swap does not apply once: {old}")
+        text = text.replace(old, new)
+    return text
+
+
+GLOBAL_SALES_ORDER_CENTS_SQL = "WITH " + _cents_cte() + "\nSELECT * FROM fact"
+
 STAMPED_VIEW_SQL = {
     "sales_by_country": SALES_BY_COUNTRY_SQL,
     "category_performance": CATEGORY_PERFORMANCE_SQL,
@@ -582,6 +621,14 @@ STAMPED_VIEW_SQL = {
     "india_sales_vs_target": INDIA_SALES_VS_TARGET_SQL,
     "top_products_by_revenue": TOP_PRODUCTS_BY_REVENUE_SQL,
     "global_sales_order": GLOBAL_SALES_ORDER_SQL,
+    "global_sales_order_all_lines": GLOBAL_SALES_ORDER_ALL_LINES_SQL,
+    "global_sales_order_cents": GLOBAL_SALES_ORDER_CENTS_SQL,
+    "raw_india_orders": RAW_INDIA_ORDERS_SQL,
+    "raw_india_order_details": RAW_INDIA_ORDER_DETAILS_SQL,
+    "raw_india_sales_targets": RAW_INDIA_SALES_TARGETS_SQL,
+    "raw_usa_sales_order": RAW_USA_SALES_ORDER_SQL,
+    "raw_uk_sales_order": RAW_UK_SALES_ORDER_SQL,
+    "top_products_top_n": TOP_PRODUCTS_TOP_N_SQL,
 }
 
 # Name of each view and the SQL stating its result.
