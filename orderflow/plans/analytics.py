@@ -84,10 +84,11 @@ def product_sales_pareto(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def mart_totals_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
     """Check that the marts agree on every country's sales and quantity totals."""
-    std = layers.standardized(spark, source_dir)
+    # The four marts share one aggregation of the fact to their common grain.
+    grain = marts.sales_grain(layers.standardized(spark, source_dir))
     return reports.mart_totals_consistency(
-        marts.sales_by_country(std), marts.category_performance(std),
-        marts.monthly_sales_trend(std), marts.product_totals(std))
+        marts.sales_by_country(grain), marts.category_performance(grain),
+        marts.monthly_sales_trend(grain), marts.product_totals(grain))
 
 
 def usa_ship_lead_time(spark: SparkSession, source_dir: str) -> DataFrame:
