@@ -1,7 +1,6 @@
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from orderflow.functions import (
     csv_fields, is_well_formed, parse_day_first_date, parse_invoice_time, parse_month_label,

@@ -6,7 +6,6 @@ amount, doubled quotes, unpadded dates, a return, recoding and a bad line.
 """
 
 from datetime import datetime
-from decimal import Decimal
 
 import pytest
 

@@ -1,6 +1,5 @@
 """Spark views against the DuckDB statements of the same results, on the delivered tables."""
 
-import math
 from datetime import date, datetime
 from decimal import Decimal
 
