@@ -159,7 +159,9 @@ def transformed_layer_load(spark: SparkSession, store: TableStore, run_ts=None)
     """Build the fact table from the stored raw tables and replace it."""
     c = conform_raw(_stored_raw(store))
     df = conform.global_sales_order(c.india, c.usa, c.uk, distinct=True, run_ts=run_ts)
-    return store.replace(df, "transformed", FACT_TABLE)
+    # A local sort (no shuffle) gives each Parquet row group narrow country and date ranges,
+    # so readers filtering on them skip row groups.
+    return store.replace(df.sortWithinPartitions("COUNTRY", "ORDER_DATE"), "transformed", FACT_TABLE)
 
 
 def mart_frames(std: DataFrame, targets: DataFrame, run_ts=None) -> dict:
