@@ -118,8 +118,8 @@ def conform_uk_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def global_sales_order(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the fact from the feeds and replace ``transformed.global_sales_order``."""
-    return TableStore(spark).replace(layers.fact(spark, source_dir), "transformed",
-                                     layers.FACT_TABLE)
+    fact = layers.fact(spark, source_dir).sortWithinPartitions("COUNTRY", "ORDER_DATE")
+    return TableStore(spark).replace(fact, "transformed", layers.FACT_TABLE)
 
 
 def global_sales_order_all_lines(spark: SparkSession, source_dir: str) -> DataFrame:
