@@ -6,9 +6,9 @@
 
 Any public function of ``(spark, source_dir)`` in ``orderflow.plans.sales``,
 ``orderflow.plans.analytics`` or ``orderflow.plans.streams`` can be named.
-The session comes from ``SparkSession.builder.getOrCreate()``, so master,
-memory and ``spark.checkpoint.dir`` are set the usual way (spark-submit or
-spark-defaults).
+The session comes from ``SparkSession.builder.getOrCreate()`` with the web UI
+off, so master, memory and ``spark.checkpoint.dir`` are set the usual way
+(spark-submit or spark-defaults).
 """
 
 import argparse
@@ -40,7 +40,9 @@ def main(argv=None) -> int:
     job = find_job(args.job)
     if job is None:
         parser.error(f"unknown job: {args.job}")
-    spark = SparkSession.builder.appName(f"orderflow {args.job}").getOrCreate()
+    spark = (SparkSession.builder.appName(f"orderflow {args.job}")
+             .config("spark.ui.enabled", "false")
+             .getOrCreate())
     result = job(spark, args.source_dir)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
