@@ -12,11 +12,14 @@ from orderflow.operators.relational import null_safe_join
 
 
 def approx_distinct(df: DataFrame, group_cols, value_col: str, lg_config_k: int = 14) -> DataFrame:
-    """Estimated distinct non-NULL values of ``value_col`` per group, and the exact row count."""
-    return (df.where(F.col(value_col).isNotNull()).groupBy(*group_cols)
-            .agg(F.hll_sketch_estimate(F.hll_sketch_agg(value_col, lg_config_k))
-                 .cast("bigint").alias("APPROX_CUSTOMERS"),
-                 F.count(F.lit(1)).alias("LINES")))
+    """Estimated distinct non-NULL values of ``value_col`` per group, and the rows holding one.
+
+    Every group of ``df`` gets a row, with 0 where no row holds a value.
+    """
+    return (df.groupBy(*group_cols)
+            .agg(F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(value_col, lg_config_k)),
+                            F.lit(0)).cast("bigint").alias("APPROX_CUSTOMERS"),
+                 F.count(value_col).alias("LINES")))
 
 
 def order_value_quantiles(std: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -18,10 +18,9 @@ def test_distinct_customers_within_bounds(spark, sf001):
     raws = layers.raw_tables(spark, sf001)
     both = (raws[feeds.USA_ORDERS].select("COUNTRY", "CUSTOMER_ID")
             .unionByName(raws[feeds.UK_INVOICE_LINES].select("COUNTRY", "CUSTOMER_ID"))
-            .withColumn("COUNTRY", marts.map_values("COUNTRY", marts.COUNTRY_RECODING))
-            .where(F.col("CUSTOMER_ID").isNotNull()))
+            .withColumn("COUNTRY", marts.map_values("COUNTRY", marts.COUNTRY_RECODING)))
     exact = both.groupBy("COUNTRY").agg(F.countDistinct("CUSTOMER_ID").alias("n"),
-                                        F.count(F.lit(1)).alias("lines")).collect()
+                                        F.count("CUSTOMER_ID").alias("lines")).collect()
     assert len(exact) == len(got)
     for r in exact:
         g = got[r["COUNTRY"]]
@@ -67,3 +66,13 @@ def test_heavy_hitters_bounds(spark, sf001):
             assert key in got and abs(got[key] - r["c"]) <= 0.001 * n
         if r["c"] < 0.005 * n:
             assert key not in got
+
+
+def test_distinct_customers_keeps_anonymous_only_countries(spark):
+    # Lines made up for the test: one country has no customer ids at all.
+    df = spark.createDataFrame([("A", "c1"), ("A", "c1"), ("A", "c2"), ("B", None), (None, "c9")],
+                               "COUNTRY string, CUSTOMER_ID string")
+    from orderflow.operators.approx import approx_distinct
+    got = {r["COUNTRY"]: (r["APPROX_CUSTOMERS"], r["LINES"])
+           for r in approx_distinct(df, ["COUNTRY"], "CUSTOMER_ID").collect()}
+    assert got == {"A": (2, 3), "B": (0, 0), None: (1, 1)}
