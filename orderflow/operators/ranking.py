@@ -10,7 +10,7 @@ small per-partition summary provides.
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from orderflow.session import ensure_checkpoint_dir
+from orderflow.session import checkpointed
 
 _POS = "__pos"
 _PART = "__part"
@@ -33,14 +33,12 @@ def rank_in_group(df: DataFrame, partition_cols, order_cols, rank_col: str = "RA
     if a task is retried.
     """
     spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = _sort_exprs(partition_cols, order_cols)
-    positioned = (df.repartitionByRange(n, *keys)
-                  .sortWithinPartitions(*keys)
-                  .withColumn(_POS, F.monotonically_increasing_id())
-                  .withColumn(_PART, F.shiftright(F.col(_POS), 33))
-                  .checkpoint(eager=True))
+    positioned = checkpointed(df.repartitionByRange(n, *keys)
+                              .sortWithinPartitions(*keys)
+                              .withColumn(_POS, F.monotonically_increasing_id())
+                              .withColumn(_PART, F.shiftright(F.col(_POS), 33)))
     summary = (positioned.groupBy(_PART, *partition_cols)
                .agg(F.min(_POS).alias("__first"), F.count(F.lit(1)).alias("__n")))
     earlier = Window.partitionBy(*partition_cols).orderBy(_PART).rowsBetween(

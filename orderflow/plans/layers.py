@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderflow.operators import conform, marts, raw
 from orderflow.plans.store import TableStore
-from orderflow.session import ensure_checkpoint_dir
+from orderflow.session import checkpointed
 from orderflow.sources import feeds, landing
 
 # (staging table, raw table) per feed, as the layers name them.
@@ -183,8 +183,7 @@ def curated_refresh_from_store(spark: SparkSession, store: TableStore, run_ts=No
     """
     std = marts.standardize_countries(store.read("transformed", FACT_TABLE))
     # One pass over the fact: the marts are all sums over this checkpointed grain.
-    ensure_checkpoint_dir(spark)
-    grain = marts.sales_grain(std).checkpoint(eager=True)
+    grain = checkpointed(marts.sales_grain(std))
     targets = marts.parse_target_months(store.read("raw", RAW_TABLES[feeds.INDIA_SALES_TARGETS]))
     for name, df in mart_frames(grain, targets, run_ts).items():
         store.replace(df, "curated", name)
