@@ -62,3 +62,16 @@ def test_curated_refresh_equals_marts_over_lines(spark, sf0001):
         stored = store.read("curated", name).drop("INSERT_DTS")
         direct = getattr(sales, name)(spark, sf0001).drop("INSERT_DTS")
         assert stored.exceptAll(direct).count() == 0 and direct.exceptAll(stored).count() == 0, name
+
+
+def test_stopped_refresh_keeps_tables_readable_and_rerun_completes(spark, sf0001):
+    store = TableStore(spark, prefix=f"stop{uuid.uuid4().hex[:6]}_")
+    clean = {(r["LAYER"], r["TABLE_NAME"]): r["ROW_COUNT"]
+             for r in layers.full_refresh(spark, sf0001, store).collect()}
+    with pytest.raises(layers.RefreshStopped):
+        layers.full_refresh(spark, sf0001, store, stop_after="raw")
+    for layer, name in layers.ALL_TABLES:
+        assert store.read(layer, name).count() == clean[(layer, name)]
+    again = {(r["LAYER"], r["TABLE_NAME"]): r["ROW_COUNT"]
+             for r in layers.full_refresh(spark, sf0001, store).collect()}
+    assert again == clean
