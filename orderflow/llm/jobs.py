@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from orderflow.llm import lines, mixing, simhash, toxicity
+from orderflow.llm import embeddings, language, lines, mixing, simhash, toxicity
 from orderflow.llm.bpe import Tokenizer
 
 #: Expected severity from which a document counts as toxic: as likely above the lowest grade as not.
@@ -36,6 +36,14 @@ def toxic_severity(spark: SparkSession, source_dir: str) -> DataFrame:
     return scored.select("doc_id", "severity", (F.col("severity") >= TOXIC_SEVERITY).alias("toxic"))
 
 
+def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Language of every document, learned from those that a checksum of their id does not hold out."""
+    docs = documents(spark, source_dir).withColumn("held_out", F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2)
+    identifier = language.fit_identifier(docs.where("not held_out"))
+    found = docs.select("doc_id", "held_out", language.language(F.col("text"), identifier).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.accepted")
+
+
 def repeated_line_removal(spark: SparkSession, source_dir: str) -> DataFrame:
     """Documents with one occurrence of every group of like lines."""
     return lines.without_repeated_lines(documents(spark, source_dir))
@@ -60,3 +68,8 @@ def token_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
     ids = F.array_join(F.col("ids").cast("array<string>"), " ")
     return encoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
                           F.sha2(tokens.decode(F.col("ids")), 256).alias("decoded_sha256"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Links and group of near copies of every embedding."""
+    return embeddings.near_duplicate_vectors(read_table(spark, source_dir, "embeddings"))

@@ -45,7 +45,7 @@ def plan_mix(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), max_epochs:
                 .groupBy("__source", "__key", "rest")
                 .agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("equal_rows")))
     cuts = _cut(in_range, "__key", "equal_rows").withColumnRenamed("__key", "cut_key")
-    plan = targets.join(cuts, "__source", "left")
+    plan = workspace.store(targets.join(cuts, "__source", "left"))
     part = (F.when(F.col("__key") < F.col("cut_key"), F.col("size"))
             .when(F.col("__key") == F.col("cut_key"), F.least("size", F.expr("words div equal_rows")))
             .otherwise(0))
