@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from orderflow.llm import embeddings, language, lines, mixing, simhash, toxicity
+from orderflow.llm import embeddings, language, lines, mixing, repeats, simhash, toxicity
 from orderflow.llm.bpe import Tokenizer
 
 #: Expected severity from which a document counts as toxic: as likely above the lowest grade as not.
@@ -44,6 +44,12 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.accepted")
 
 
+def repeated_passage_removal(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of every document without the passages of 400 bytes that occur again."""
+    return repeats.without_repeated_passages(documents(spark, source_dir)).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def repeated_line_removal(spark: SparkSession, source_dir: str) -> DataFrame:
     """Documents with one occurrence of every group of like lines."""
     return lines.without_repeated_lines(documents(spark, source_dir))
