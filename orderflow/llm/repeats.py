@@ -20,6 +20,7 @@ from orderflow.llm.storage import Workspace
 _GRAM = 32
 _PLACE_BITS = 24
 _WINDOWS_AT_ONCE = 1 << 22
+_ROWS_AT_ONCE = 100_000
 #: Bytes of strings in one suffix array, and strings of one hash above which windows are counted instead.
 _ARRAY_BYTES = 1 << 20
 _MOST_STRINGS = 1000
@@ -30,26 +31,30 @@ def suffix_array(codes: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarra
 
     ``codes`` must end every string with a number of its own; ``longest`` bounds a string.
     """
-    n, length = len(codes), 1
-    rank = np.unique(codes, return_inverse=True)[1].astype(np.int64)
-    ranks = [rank]
-    while length <= longest:
-        following = np.zeros(n, np.int64)
-        following[:n - length] = rank[length:] + 1
-        pairs = rank * (n + 1) + following
+    n, bits = len(codes), int(codes.max()).bit_length()
+    packed = length = 63 // bits
+    padded = np.concatenate([codes, np.zeros(packed, np.int64)])
+    rank, ranks = np.zeros(n, np.int64), []
+    for i in range(packed):
+        rank = rank << bits | padded[i:n + i]
+    following = None
+    while True:
+        pairs = rank if following is None else rank * (n + 1) + following
         order = np.argsort(pairs)
         ordered = pairs[order]
         rank = np.empty(n, np.int64)
         rank[order] = np.concatenate([[0], np.cumsum(ordered[1:] != ordered[:-1])])
         ranks.append(rank)
+        if length > longest:
+            break
+        following = np.zeros(n, np.int64)
+        following[:n - length] = rank[length:] + 1
         length *= 2
-    order = np.argsort(rank)
-    a, b = order[:-1].copy(), order[1:].copy()
+    a, b = order[:-1], order[1:]
     shared = np.zeros(n, np.int64)
-    for i in range(len(ranks) - 1, -1, -1):
-        inside = np.maximum(a, b) < n
-        same = inside & (ranks[i][np.minimum(a, n - 1)] == ranks[i][np.minimum(b, n - 1)])
-        step = same.astype(np.int64) << i
+    for level, size in [*((r, packed << i) for i, r in reversed(list(enumerate(ranks)))), *[(codes, 1)] * (packed - 1)]:
+        same = level[np.minimum(a, n - 1)] == level[np.minimum(b, n - 1)]
+        step = same * size
         a, b = a + step, b + step
         shared[1:] += step
     return order, shared
@@ -152,14 +157,17 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_id")).where(F.octet_length("text") >= min_bytes)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        columns = ["gram", "whole", "start", "size", "doc_id", "text_id"]
         for batch in batches:
+            rows = []
             for doc_id, text, text_id in zip(batch["doc_id"], batch["text"], batch["text_id"]):
                 data = text.encode()
-                rows = [(key, xxhash.xxh3_64_intdigest(data[start:start + size]) - (1 << 63), start, size)
-                        for key, start, size in _owned_windows(data, min_bytes)]
-                found = pd.DataFrame(rows, columns=["gram", "whole", "start", "size"])
-                found["doc_id"], found["text_id"] = doc_id, text_id
-                yield found
+                rows += [(key, xxhash.xxh3_64_intdigest(data[start:start + size]) - (1 << 63), start, size, doc_id, text_id)
+                         for key, start, size in _owned_windows(data, min_bytes)]
+                if len(rows) >= _ROWS_AT_ONCE:
+                    yield pd.DataFrame(rows, columns=columns)
+                    rows = []
+            yield pd.DataFrame(rows, columns=columns)
 
     strings = workspace.store(texts.mapInPandas(
         cut, "gram bigint, whole bigint, start bigint, size bigint, doc_id bigint, text_id bigint"))
@@ -189,9 +197,11 @@ def _by_windows(parts: DataFrame, min_bytes: int) -> DataFrame:
 
     def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for row in batch.itertuples():
-                keys = [xxhash.xxh3_64_intdigest(row.data[i:i + min_bytes]) - (1 << 63) for i in range(row.size - min_bytes + 1)]
-                yield pd.DataFrame({"gram": row.gram, "whole": row.whole, "n": row.n, "lead": range(len(keys)), "window": keys})
+            for first in range(0, len(batch), _ROWS_AT_ONCE // min_bytes + 1):
+                rows = [(row.gram, row.whole, row.n, i, xxhash.xxh3_64_intdigest(row.data[i:i + min_bytes]) - (1 << 63))
+                        for row in batch.iloc[first:first + _ROWS_AT_ONCE // min_bytes + 1].itertuples()
+                        for i in range(row.size - min_bytes + 1)]
+                yield pd.DataFrame(rows, columns=["gram", "whole", "n", "lead", "window"])
 
     every = parts.select("gram", "whole", "n", "size", "data").mapInPandas(
         windows, "gram bigint, whole bigint, n bigint, lead bigint, window bigint")

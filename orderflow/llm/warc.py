@@ -27,7 +27,7 @@ _META_CHARSET = re.compile(rb"<meta\b[^>]*\bcharset\s*=\s*[\"']?([\w-]+)", re.I)
 
 def page_text(page: str) -> str:
     """The readable text of an HTML page, a line for each block, without scripts, styles and comments."""
-    text = _TAG.sub("", _BREAKS.sub("\n", re.sub(r"\s+", " ", _SKIPPED.sub(" ", page))))
+    text = _TAG.sub("", _BREAKS.sub("\n", _SKIPPED.sub(" ", page).replace("\r", " ").replace("\n", " ")))
     lines = (" ".join(html.unescape(line).split()) for line in text.split("\n"))
     return "\n".join(line for line in lines if line)
 
@@ -71,8 +71,9 @@ def digest(block: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(block).digest()).decode()
 
 
-def _record(kind: str, record_id: str, fields: list[tuple[str, str | None]], content_type: str, block: bytes) -> bytes:
-    head = [("WARC-Type", kind), ("WARC-Record-ID", record_id), *fields, ("WARC-Block-Digest", digest(block)),
+def _record(kind: str, record_id: str, fields: list[tuple[str, str | None]], content_type: str, block: bytes,
+            block_digest: str) -> bytes:
+    head = [("WARC-Type", kind), ("WARC-Record-ID", record_id), *fields, ("WARC-Block-Digest", block_digest),
             ("Content-Type", content_type), ("Content-Length", str(len(block)))]
     lines = "".join(f"{name}: {value}\r\n" for name, value in head if value is not None)
     return b"WARC/1.1\r\n" + lines.encode() + b"\r\n" + block + b"\r\n\r\n"
@@ -115,9 +116,10 @@ def derivatives(response: bytes) -> list[dict]:
         block = contents[kind].encode("utf-8", "replace")
         fields = [("WARC-Refers-To", response_id), ("WARC-Target-URI", uri), ("WARC-Date", date),
                   ("WARC-Concurrent-To", ids[other] if kind == "metadata" else None)]
+        block_digest = digest(block)
         made.append({"response_id": response_id, "type": kind, "record_id": ids[kind], "refers_to": response_id,
-                     "target_uri": uri, "date": date, "block_digest": digest(block), "content": contents[kind],
-                     "record": _record(kind, ids[kind], fields, types[kind], block), "problem": None})
+                     "target_uri": uri, "date": date, "block_digest": block_digest, "content": contents[kind],
+                     "record": _record(kind, ids[kind], fields, types[kind], block, block_digest), "problem": None})
     return made
 
 
