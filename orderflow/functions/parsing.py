@@ -32,10 +32,11 @@ def strip_separators(c) -> Column:
 def try_parse_number(c, scale: int = 0) -> Column:
     """Read a plain decimal number, rounding halves away from zero.
 
-    Anything else (empty text, ``n/a``, ``$5``, exponents) gives NULL.
+    Anything else (empty text, ``n/a``, ``$5``, exponents, numbers with more
+    digits than the type holds) gives NULL.
     """
     c = _col(c)
-    return F.when(c.rlike(PLAIN_DECIMAL), c.cast(T.DecimalType(38, scale)))
+    return F.when(c.rlike(PLAIN_DECIMAL), c.try_cast(T.DecimalType(38, scale)))
 
 
 def parse_number(c, scale: int = 0, what: str = "number") -> Column:

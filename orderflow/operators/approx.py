@@ -51,17 +51,30 @@ def heavy_hitter_products(std: DataFrame, share: float = 0.01) -> DataFrame:
             .select("COUNTRY", "PRODUCT_ID", "APPROX_LINES"))
 
 
-def sampled_country_totals(std: DataFrame, fraction: float = 0.1, seed: int = 17) -> DataFrame:
-    """Country sales estimated from a Bernoulli sample of fact lines, with standard errors.
+def sample_lines(lines: DataFrame, fraction: float = 0.1) -> DataFrame:
+    """About ``fraction`` of the different fact lines, chosen by a hash of their data columns.
+
+    Repeats share the hash, so they are dropped from the sample alone instead
+    of from all lines.
+    """
+    place = F.pmod(F.xxhash64(*schemas.FACT_COLUMNS), F.lit(1_000_000))
+    return lines.where(place < round(fraction * 1_000_000)).dropDuplicates(schemas.FACT_COLUMNS)
+
+
+def sampled_country_totals(sample: DataFrame, countries: DataFrame, fraction: float = 0.1) -> DataFrame:
+    """Sales of each of ``countries``, estimated from a ``sample`` of fact lines, with standard errors.
 
     Estimates scale sample sums by 1/fraction (Horvitz-Thompson); the standard
     error of the sales estimate is sqrt((1 - f) * sum(x^2)) / f over the sample.
+    A country without sampled lines has estimates of 0.
     """
-    sample = std.sample(withReplacement=False, fraction=fraction, seed=seed)
     x = F.col("SALES_AMOUNT").cast("double")
-    return sample.groupBy("COUNTRY").agg(
+    totals = sample.groupBy("COUNTRY").agg(
         F.count(F.lit(1)).alias("SAMPLED_LINES"),
         (F.count(F.lit(1)) / F.lit(fraction)).alias("EST_LINES"),
         (F.sum(x) / F.lit(fraction)).alias("EST_TOTAL_SALES"),
         (F.sqrt(F.lit(1 - fraction) * F.sum(x * x)) / F.lit(fraction)).alias("EST_SALES_STDERR"),
-    ).withColumn("SAMPLE_FRACTION", F.lit(fraction))
+    )
+    every = null_safe_join(countries.select("COUNTRY").distinct(), totals, ["COUNTRY"], "left")
+    return every.select("COUNTRY", *[F.coalesce(c, F.lit(0).cast(totals.schema[c].dataType)).alias(c) for c in totals.columns[1:]],
+                        F.lit(fraction).alias("SAMPLE_FRACTION"))

@@ -11,6 +11,8 @@ import math
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, functions as F
 
+from orderflow.session import checkpointed
+
 
 def baskets(conformed_uk: DataFrame) -> DataFrame:
     """One row per non-return invoice: ORDER_ID and ITEMS, its distinct non-NULL products."""
@@ -29,7 +31,7 @@ def frequent_itemsets(basket_df: DataFrame, min_count) -> tuple:
                           F.count(F.when(F.size("ITEMS") > 0, 1)).alias("mined")).first()
     n_baskets, n_mined = sizes["n"], sizes["mined"]
     min_count = min_count(n_baskets)
-    non_empty = basket_df.where(F.size("ITEMS") > 0).select("ITEMS").persist()
+    non_empty = basket_df.where(F.size("ITEMS") > 0).select("ITEMS")
     if n_mined == 0:
         empty = basket_df.sparkSession.createDataFrame(
             [], "ITEMS array<string>, SIZE int, INVOICES bigint")
@@ -37,7 +39,7 @@ def frequent_itemsets(basket_df: DataFrame, min_count) -> tuple:
     # FP-growth keeps sets with count >= ceil(minSupport * n); half a basket below the
     # integer threshold makes that exactly min_count.
     support = max(min_count - 0.5, 0.5) / n_mined
-    model = FPGrowth(itemsCol="ITEMS", minSupport=min(support, 1.0)).fit(non_empty)
+    model = FPGrowth(itemsCol="ITEMS", minSupport=min(support, 1.0)).fit(checkpointed(non_empty))
     sets = (model.freqItemsets
             .where(F.col("freq") >= min_count)
             .select(F.array_sort("items").alias("ITEMS"),
@@ -54,12 +56,22 @@ def frequent_itemsets_uk(basket_df: DataFrame, min_support: float = 0.05) -> Dat
 
 def basket_product_pairs(basket_df: DataFrame, min_share: float = 0.005,
                          min_baskets: int = 2) -> DataFrame:
-    """Product pairs bought together on at least max(2, ceil(0.5% of invoices)) invoices."""
-    sets, n = frequent_itemsets(basket_df,
-                                lambda n: max(min_baskets, math.ceil(min_share * n - 1e-9)))
-    return sets.where(F.col("SIZE") == 2).select(
-        F.col("ITEMS")[0].alias("PRODUCT_A"), F.col("ITEMS")[1].alias("PRODUCT_B"), "INVOICES",
-        (F.col("INVOICES") / F.lit(n)).cast("double").alias("SUPPORT"))
+    """Product pairs bought together on at least max(2, ceil(0.5% of invoices)) invoices.
+
+    Only products that are frequent alone can be in a frequent pair, so the
+    others leave the baskets before pairs are formed.
+    """
+    basket_df = checkpointed(basket_df.select("ORDER_ID", "ITEMS"))
+    n = basket_df.count()
+    least = max(min_baskets, math.ceil(min_share * n - 1e-9))
+    items = basket_df.select("ORDER_ID", F.explode("ITEMS").alias("ITEM"))
+    frequent = items.groupBy("ITEM").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least).select("ITEM")
+    kept = items.join(frequent, "ITEM").groupBy("ORDER_ID").agg(F.array_sort(F.collect_set("ITEM")).alias("ITEMS"))
+    first = kept.select("ITEMS", F.posexplode("ITEMS").alias("place", "PRODUCT_A"))
+    pairs = first.select("PRODUCT_A", F.explode(F.expr("slice(ITEMS, place + 2, size(ITEMS))")).alias("PRODUCT_B"))
+    return (pairs.groupBy("PRODUCT_A", "PRODUCT_B").agg(F.count(F.lit(1)).alias("INVOICES"))
+            .where(F.col("INVOICES") >= least)
+            .withColumn("SUPPORT", (F.col("INVOICES") / F.lit(n)).cast("double")))
 
 
 def association_rules(itemsets: DataFrame, min_confidence: float = 0.5) -> DataFrame:
@@ -68,6 +80,7 @@ def association_rules(itemsets: DataFrame, min_confidence: float = 0.5) -> DataF
     Every subset of a frequent set is frequent, so INVOICES of X and of {y}
     come from the same itemset table by joins on the sorted item arrays.
     """
+    itemsets = checkpointed(itemsets)
     candidates = (itemsets.where(F.col("SIZE") >= 2)
                   .select("ITEMS", "INVOICES", "SUPPORT", F.explode("ITEMS").alias("CONSEQUENT"))
                   .withColumn("ANTECEDENT",

@@ -1,48 +1,41 @@
 """Monthly sales forecast per reporting country.
 
-The monthly series of a country is small (one row per month), so each
-country's series is fitted in one pandas task with ``applyInPandas``: a
-least-squares linear trend plus, with two or more years of history, the mean
-seasonal deviation of each calendar month.
+Every country's months are fitted by a least-squares line plus, with two or
+more years of history, the mean deviation of each calendar month.  There is a
+row for each country and month, so the calendar bounds what one fit reads.
 """
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
-FORECAST_SCHEMA = ("COUNTRY string, YEAR int, MONTH int, FORECAST_SALES double, "
-                   "HISTORY_MONTHS int, METHOD string")
+from orderflow.operators.relational import null_safe_join
 
 
 def monthly_sales_forecast(trend: DataFrame, horizon: int = 3) -> DataFrame:
-    """Sales forecast for the ``horizon`` months after each country's last month with sales."""
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        # Defined inside the job so that executors receive it by value.
-        pdf = pdf.sort_values("__idx")
-        idx = pdf["__idx"].to_numpy(dtype=float)
-        y = pdf["__sales"].to_numpy(dtype=float)
-        country = pdf["COUNTRY"].iloc[0]
-        if len(idx) >= 2:
-            slope, intercept = np.polyfit(idx, y, 1)
-        else:
-            slope, intercept = 0.0, float(y[0])
-        resid = y - (intercept + slope * idx)
-        seasonal = {}
-        method = "linear trend"
-        if len(idx) >= 24:
-            months = idx.astype(int) % 12
-            seasonal = {m: float(resid[months == m].mean()) for m in set(months)}
-            method = "linear trend + monthly seasonality"
-        last = int(idx.max())
-        rows = []
-        for step in range(1, horizon + 1):
-            k = last + step
-            value = intercept + slope * k + seasonal.get(k % 12, 0.0)
-            rows.append((country, k // 12, k % 12 + 1, float(value), len(idx), method))
-        return pd.DataFrame(rows, columns=["COUNTRY", "YEAR", "MONTH", "FORECAST_SALES",
-                                           "HISTORY_MONTHS", "METHOD"])
+    """Sales forecast for the ``horizon`` months after the last month in which any country had sales.
 
-    series = (trend.where(F.col("YEAR").isNotNull() & F.col("TOTAL_SALES").isNotNull())
-              .select("COUNTRY", (F.col("YEAR") * 12 + F.col("MONTH") - 1).alias("__idx"),
-                      F.col("TOTAL_SALES").cast("double").alias("__sales")))
-    return series.groupBy("COUNTRY").applyInPandas(fit, FORECAST_SCHEMA)
+    A country's history begins with its first month; months without sales
+    count as zero, up to that same last month.
+    """
+    sales = (trend.where(F.col("YEAR").isNotNull() & F.col("TOTAL_SALES").isNotNull())
+             .select("COUNTRY", (F.col("YEAR") * 12 + F.col("MONTH") - 1).alias("__month"),
+                     F.col("TOTAL_SALES").cast("double").alias("__sales")))
+    last = sales.agg(F.max("__month")).scalar()
+    months = sales.groupBy("COUNTRY").agg(F.min("__month").alias("__first")).select(
+        "COUNTRY", F.explode(F.sequence("__first", last)).alias("__month"), F.lit(0.0).alias("__sales"))
+    series = sales.unionByName(months).groupBy("COUNTRY", "__month").agg(F.sum("__sales").alias("__sales"))
+    fits = series.groupBy("COUNTRY").agg(
+        F.count(F.lit(1)).cast("int").alias("HISTORY_MONTHS"),
+        F.coalesce(F.regr_slope("__sales", "__month"), F.lit(0.0)).alias("__slope"),
+        F.coalesce(F.regr_intercept("__sales", "__month"), F.avg("__sales")).alias("__start"))
+    line = F.col("__start") + F.col("__slope") * F.col("__month")
+    seasons = null_safe_join(series, fits, ["COUNTRY"]).groupBy("COUNTRY", (F.col("__month") % 12).alias("__season")).agg(
+        F.avg(F.col("__sales") - line).alias("__deviation"))
+    ahead = fits.withColumn("__month", F.explode(F.sequence(last + 1, last + horizon))).withColumn(
+        "__season", F.col("__month") % 12)
+    seasonal = F.col("HISTORY_MONTHS") >= 24
+    return null_safe_join(ahead, seasons, ["COUNTRY", "__season"], "left").select(
+        "COUNTRY", F.floor(F.col("__month") / 12).cast("int").alias("YEAR"),
+        (F.col("__month") % 12 + 1).cast("int").alias("MONTH"),
+        (line + F.when(seasonal, F.coalesce("__deviation", F.lit(0.0))).otherwise(0.0)).alias("FORECAST_SALES"),
+        "HISTORY_MONTHS",
+        F.when(seasonal, "linear trend + monthly seasonality").otherwise("linear trend").alias("METHOD"))

@@ -8,7 +8,9 @@ from orderflow.operators import (
     approx, baskets, customers, forecast, marts, models, quality, reports,
 )
 from orderflow.operators.raw import raw_uk_sales_order
-from orderflow.plans import layers
+from orderflow.plans import layers, sales
+from orderflow.plans.store import TableStore
+from orderflow.session import checkpointed
 from orderflow.sources import feeds, landing
 
 
@@ -83,12 +85,15 @@ def product_sales_pareto(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def mart_totals_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Check that the marts agree on every country's sales and quantity totals."""
-    # The four marts share one aggregation of the fact to their common grain.
-    grain = marts.sales_grain(layers.standardized(spark, source_dir))
-    return reports.mart_totals_consistency(
-        marts.sales_by_country(grain), marts.category_performance(grain),
-        marts.monthly_sales_trend(grain), marts.product_totals(grain))
+    """Rebuild the marts from the feeds, then check that the stored tables agree on every country's totals."""
+    sales.curated_layer_refresh(spark, source_dir)
+    return stored_mart_consistency(TableStore(spark))
+
+
+def stored_mart_consistency(store: TableStore) -> DataFrame:
+    """Whether the marts as stored agree on every country's sales and quantity totals."""
+    return reports.mart_totals_consistency(*[store.read("curated", name) for name in (
+        "sales_by_country", "category_performance", "monthly_sales_trend", "top_products_by_revenue")])
 
 
 def usa_ship_lead_time(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -249,7 +254,7 @@ def uk_product_price_range(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def customer_segments_kmeans(spark: SparkSession, source_dir: str) -> DataFrame:
     """K-means segments of UK customers from recency, frequency and spend."""
-    return models.customer_segments(customers.customer_rfm_scores(_uk_lines(spark, source_dir)))
+    return models.customer_segments(checkpointed(customers.customer_rfm_scores(_uk_lines(spark, source_dir))))
 
 
 # --- baskets -------------------------------------------------------------------------
@@ -296,7 +301,9 @@ def approx_heavy_hitter_products(spark: SparkSession, source_dir: str) -> DataFr
 
 def sampled_country_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Country sales estimated from a 10% sample of fact lines, with standard errors."""
-    return approx.sampled_country_totals(layers.standardized(spark, source_dir))
+    lines = layers.fact(spark, source_dir, distinct=False)
+    return approx.sampled_country_totals(marts.standardize_countries(approx.sample_lines(lines)),
+                                         marts.standardize_countries(lines))
 
 
 def usa_profit_model(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ no-op.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from orderflow import schemas
 from orderflow.operators import conform, raw
@@ -75,7 +75,10 @@ class FactMerger:
                         months=None) -> DataFrame:
         if not self._exists(self._path(part)):
             return schema_df.limit(0)
-        stored = self.spark.read.parquet(self._path(part))
+        # The schema is given, as a part may hold no file yet: a batch can be without rows of one kind.
+        keys = T.StructType([T.StructField("batch", T.LongType()), T.StructField("ORDER_MONTH", T.StringType())])
+        fields = schema_df.schema.fields + keys.fields[:2 if part == "fact" else 1]
+        stored = self.spark.read.schema(T.StructType(fields)).parquet(self._path(part))
         if months is not None:
             stored = stored.where(F.col("ORDER_MONTH").isin(months) | F.col("ORDER_MONTH").isNull())
         live = stored.join(self.committed(), "batch", "left_semi").where(F.col("batch") != exclude)
@@ -100,8 +103,8 @@ class FactMerger:
             landing.land_india_order_details(batch.india_order_details)).drop("INSERT_DTS")
         headers.write.mode("overwrite").parquet(self._path("india_headers", b))
         lines.write.mode("overwrite").parquet(self._path("india_lines", b))
-        new_headers = self.spark.read.parquet(self._path("india_headers", b))
-        new_lines = self.spark.read.parquet(self._path("india_lines", b))
+        new_headers = self.spark.read.schema(headers.schema).parquet(self._path("india_headers", b))
+        new_lines = self.spark.read.schema(lines.schema).parquet(self._path("india_lines", b))
         old_headers = self._committed_part("india_headers", new_headers, exclude=b)
         old_lines = self._committed_part("india_lines", new_lines, exclude=b)
 

@@ -8,9 +8,11 @@ stored result.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from orderflow import schemas
 from orderflow.operators import conform, marts, raw
 from orderflow.plans.store import TableStore
 from orderflow.session import checkpointed
@@ -35,6 +37,14 @@ FACT_TABLE = "global_sales_order"
 MART_TABLES = ["sales_by_country", "category_performance", "monthly_sales_trend",
                "india_sales_vs_target", "top_products_by_revenue"]
 
+LANDING_SCHEMAS = {
+    feeds.INDIA_ORDERS: schemas.STAGING_INDIA_ORDERS,
+    feeds.INDIA_ORDER_DETAILS: schemas.STAGING_INDIA_DETAILS,
+    feeds.INDIA_SALES_TARGETS: schemas.STAGING_INDIA_TARGETS,
+    feeds.USA_ORDERS: schemas.STAGING_USA_ORDERS,
+    feeds.UK_INVOICE_LINES: schemas.STAGING_UK_ORDERS,
+}
+
 _LANDERS = {
     feeds.INDIA_ORDERS: landing.land_india_orders,
     feeds.INDIA_ORDER_DETAILS: landing.land_india_order_details,
@@ -111,17 +121,33 @@ def target_months(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- jobs that write tables -------------------------------------------------
 
 def provision_layers(spark: SparkSession, store: TableStore | None = None) -> TableStore:
-    """Create the four layer databases if needed."""
+    """Create the four layer databases and the empty typed landing tables; what exists stays as it is."""
     store = store or TableStore(spark)
     store.provision()
+    for feed, schema in LANDING_SCHEMAS.items():
+        if not store.exists("staging", STAGING_TABLES[feed]):
+            store.replace(spark.createDataFrame([], schema), "staging", STAGING_TABLES[feed])
     return store
 
 
+def landing_columns(store: TableStore) -> DataFrame:
+    """One row for each column of the landing tables, with the table's number of rows."""
+    frames = []
+    for name in STAGING_TABLES.values():
+        table = store.read("staging", name)
+        columns = F.array(*[F.struct(F.lit(i).alias("POSITION"), F.lit(f.name).alias("COLUMN_NAME"),
+                                     F.lit(f.dataType.simpleString()).alias("DATA_TYPE"))
+                            for i, f in enumerate(table.schema.fields, 1)])
+        frames.append(table.agg(F.count(F.lit(1)).alias("TABLE_ROWS")).select(
+            F.lit(name).alias("TABLE_NAME"), F.inline(columns), "TABLE_ROWS"))
+    return reduce(DataFrame.unionByName, frames).select("TABLE_NAME", "POSITION", "COLUMN_NAME", "DATA_TYPE", "TABLE_ROWS")
+
+
 def land_feed(spark: SparkSession, source_dir: str, feed: str,
-              store: TableStore | None = None) -> DataFrame:
+              store: TableStore | None = None, read=feeds.read_feed) -> DataFrame:
     """Empty and refill one landing table from its feed; a failed load keeps the old contents."""
     store = store or TableStore(spark)
-    df = _LANDERS[feed](feeds.read_feed(spark, source_dir, feed))
+    df = _LANDERS[feed](read(spark, source_dir, feed))
     return store.replace(df, "staging", STAGING_TABLES[feed])
 
 
@@ -135,16 +161,19 @@ def raw_feed(spark: SparkSession, source_dir: str, feed: str, store: TableStore
 
 
 def raw_layer_load(spark: SparkSession, source_dir: str, store: TableStore | None = None,
-                   run_ts=None) -> DataFrame:
+                   run_ts=None, read=feeds.read_feed) -> DataFrame:
     """Reload the five landing tables, then rebuild the five raw tables from them.
 
+    ``read`` reads a feed from ``source_dir``: from tables by default, from
+    delivered files with ``feeds.read_delivered_file``.
+
     Any strict parse failure stops the job; tables written before it keep
     their new contents and later ones keep their old contents.  Returns one
     ``(LAYER, TABLE_NAME, ROW_COUNT)`` row per written table.
     """
     store = provision_layers(spark, store)
     for feed in feeds.FEEDS:
-        land_feed(spark, source_dir, feed, store)
+        land_feed(spark, source_dir, feed, store, read)
     for feed in feeds.FEEDS:
         raw_feed(spark, source_dir, feed, store, from_staging=True, run_ts=run_ts)
     return store.row_counts([("staging", STAGING_TABLES[f]) for f in feeds.FEEDS]
@@ -201,7 +230,7 @@ class RefreshStopped(RuntimeError):
 
 
 def full_refresh(spark: SparkSession, source_dir: str, store: TableStore | None = None,
-                 run_ts=None, stop_after: str | None = None) -> DataFrame:
+                 run_ts=None, stop_after: str | None = None, read=feeds.read_feed) -> DataFrame:
     """Rebuild all sixteen tables from the five feeds, stopping at the first failure.
 
     Steps: provision the layers, files to raw, raw to transformed, transformed
@@ -210,7 +239,7 @@ def full_refresh(spark: SparkSession, source_dir: str, store: TableStore | None
     """
     store = provision_layers(spark, store)
     steps = [
-        ("raw", lambda: raw_layer_load(spark, source_dir, store, run_ts)),
+        ("raw", lambda: raw_layer_load(spark, source_dir, store, run_ts, read)),
         ("transformed", lambda: transformed_layer_load(spark, store, run_ts)),
         ("curated", lambda: curated_refresh_from_store(spark, store, run_ts)),
     ]
@@ -221,6 +250,19 @@ def full_refresh(spark: SparkSession, source_dir: str, store: TableStore | None
     return layer_row_counts(store)
 
 
+def refresh_from_files(spark: SparkSession, delivery_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Rebuild all sixteen tables from four CSV files and one Parquet file; returns the stored fact.
+
+    See ``feeds.FILES`` for their places.  India files are read through before any
+    table changes, so that a malformed record leaves all of them as they were.
+    """
+    store = store or TableStore(spark)
+    for feed in (feeds.INDIA_ORDERS, feeds.INDIA_ORDER_DETAILS, feeds.INDIA_SALES_TARGETS):
+        feeds.read_delivered_file(spark, delivery_dir, feed).count()
+    full_refresh(spark, delivery_dir, store, read=feeds.read_delivered_file)
+    return store.read("transformed", FACT_TABLE)
+
+
 def layer_row_counts(store: TableStore) -> DataFrame:
     """Row count of every table of every layer."""
     return store.row_counts(ALL_TABLES)

@@ -184,18 +184,23 @@ def top_products_top_n(spark: SparkSession, source_dir: str, n: int = 10) -> Dat
     return marts.top_n_products(layers.standardized(spark, source_dir), n)
 
 
-def _ensure_upstream(spark: SparkSession, source_dir: str, store: TableStore) -> None:
-    if not (store.exists("raw", layers.RAW_TABLES[feeds.INDIA_SALES_TARGETS])
-            and store.exists("transformed", layers.FACT_TABLE)
-            and all(store.exists("raw", layers.RAW_TABLES[f]) for f in feeds.FEEDS)):
-        layers.raw_layer_load(spark, source_dir, store)
-        layers.transformed_layer_load(spark, store)
+def provision_layers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Set up the layers, land the feeds and set up again; returns the landing tables' columns and rows."""
+    store = layers.provision_layers(spark)
+    for feed in feeds.FEEDS:
+        layers.land_feed(spark, source_dir, feed, store)
+    return layers.landing_columns(layers.provision_layers(spark, store))
 
 
 def curated_layer_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rebuild the five marts from the stored fact and raw targets (built first if absent)."""
+    """Rebuild the five marts from the stored fact and raw targets, which are first brought up to ``source_dir``.
+
+    For marts over what is stored already, whatever it came from, call
+    ``layers.curated_refresh_from_store``.
+    """
     store = layers.provision_layers(spark)
-    _ensure_upstream(spark, source_dir, store)
+    layers.raw_layer_load(spark, source_dir, store)
+    layers.transformed_layer_load(spark, store)
     return layers.curated_refresh_from_store(spark, store)
 
 

@@ -8,8 +8,9 @@
   ignoring case, spaces, hyphens and underscores; extra columns are ignored
   and missing ones are NULL.
 
-Readers bind every column of the schema so that CSV column pruning can never
-hide a malformed record from the load.
+Readers parse every column of every record, whatever a query asks for, so that
+a count or a narrow selection meets malformed records as well.  An empty field
+is NULL, a quoted empty one is empty text.
 """
 
 import re
@@ -23,6 +24,9 @@ def _csv_reader(spark: SparkSession, schema: T.StructType, mode: str, **options)
               .option("header", True)
               .option("quote", '"')
               .option("escape", '"')
+              .option("multiLine", True)
+              .option("nullValue", "\x01")
+              .option("columnPruning", False)
               .option("mode", mode))
     for key, value in options.items():
         if value is not None:

@@ -51,8 +51,12 @@ class StreamPaths:
 
 
 def read_line_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None):
-    """Stream of (line_id, line) rows from Parquet files arriving at ``source``."""
-    reader = spark.readStream.schema(LINE_SCHEMA)
+    """Stream of (line_id, line) rows from Parquet files arriving at ``source``.
+
+    Files count whatever their age: by default Spark skips those modified more
+    than a week before the newest one it has seen.
+    """
+    reader = spark.readStream.schema(LINE_SCHEMA).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source)
