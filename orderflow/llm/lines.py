@@ -30,8 +30,8 @@ def without_repeated_lines(docs: DataFrame, min_similarity: float = 0.8, max_bit
     """
     workspace = Workspace(docs.sparkSession)
     keyed = docs.withColumn("__text", F.xxhash64("text"))
-    lines = keyed.select("doc_id", "__text", F.posexplode(F.split("text", "\n")).alias("pos", "words"))
-    lines = lines.withColumn("words", _normalised(F.col("words"))).where("words <> ''")
+    lines = keyed.select("doc_id", "__text", F.posexplode(F.split("text", "\n")).alias("pos", "line"))
+    lines = lines.where(_has_words(F.col("line"))).withColumn("words", _normalised(F.col("line"))).drop("line")
     distinct = (lines.groupBy(F.xxhash64("words").alias("line"))
                 .agg(F.min(F.struct("doc_id", "__text", "pos")).alias("first"), F.min("words").alias("words")))
     signed = workspace.store(distinct.join(_simhashes(distinct), "line"))
@@ -45,10 +45,10 @@ def without_repeated_lines(docs: DataFrame, min_similarity: float = 0.8, max_bit
                          F.col("doc_id").eqNullSafe(F.col("__doc_id")) & (F.col("__text") == F.col("__of")), "left")
                .withColumn("__lines", F.split("text", "\n")))
     blank = F.filter(F.expr("sequence(0, size(__lines) - 1)"),
-                     lambda i: _normalised(F.get("__lines", i)) == "")
+                     lambda i: ~_has_words(F.get("__lines", i)))
     stays = F.expr("array_intersect(sequence(0, size(__lines) - 1), __stay)")
     rebuilt = (rebuilt.withColumn("__stay", F.when(F.col("__kept").isNotNull(), F.array_union("__kept", blank)))
-               .where(F.col("__kept").isNotNull() | F.coalesce(_normalised(F.col("text")) == "", F.lit(True)))
+               .where(F.col("__kept").isNotNull() | F.coalesce(~_has_words(F.col("text")), F.lit(True)))
                .withColumn("text", F.when(F.col("__kept").isNull(), F.col("text")).otherwise(
                    F.array_join(F.transform(stays, lambda i: F.get("__lines", i)), "\n"))))
     if "n_chars" in docs.columns:
@@ -57,6 +57,10 @@ def without_repeated_lines(docs: DataFrame, min_similarity: float = 0.8, max_bit
     return rebuilt.select(*docs.columns)
 
 
+def _has_words(line: Column) -> Column:
+    return line.rlike(r"[\p{L}\p{N}]")
+
+
 def _normalised(line: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]+", " "))
 
