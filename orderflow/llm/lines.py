@@ -32,11 +32,11 @@ def without_repeated_lines(docs: DataFrame, min_similarity: float = 0.8, max_bit
     keyed = docs.withColumn("__text", F.xxhash64("text"))
     lines = keyed.select("doc_id", "__text", F.posexplode(F.split("text", "\n")).alias("pos", "line"))
     lines = lines.where(_has_words(F.col("line"))).withColumn("words", _normalised(F.col("line"))).drop("line")
-    distinct = (lines.groupBy(F.xxhash64("words").alias("line"))
+    distinct = workspace.store(lines.groupBy(F.xxhash64("words").alias("line"))
                 .agg(F.min(F.struct("doc_id", "__text", "pos")).alias("first"), F.min("words").alias("words")))
-    signed = workspace.store(distinct.join(_simhashes(distinct), "line"))
-    groups = connected_components(_links(signed, min_similarity, max_bits, workspace), workspace)
-    kept = (signed.select("line", "first").join(groups.withColumnRenamed("node", "line"), "line", "left")
+    links = _links(distinct, workspace.store(_simhashes(distinct)), min_similarity, max_bits, workspace)
+    groups = connected_components(links, workspace)
+    kept = (distinct.select("line", "first").join(groups.withColumnRenamed("node", "line"), "line", "left")
             .groupBy(F.coalesce("component", "line").alias("component")).agg(F.min("first").alias("first"))
             .groupBy("first.doc_id", "first.__text").agg(F.collect_list("first.pos").alias("__kept"))
             .withColumnRenamed("doc_id", "__doc_id"))
@@ -80,7 +80,7 @@ def _simhashes(lines: DataFrame) -> DataFrame:
     return sums.select("line", total.alias("simhash"))
 
 
-def _links(signed: DataFrame, min_similarity: float, max_bits: int, workspace: Workspace) -> DataFrame:
+def _links(texts: DataFrame, signed: DataFrame, min_similarity: float, max_bits: int, workspace: Workspace) -> DataFrame:
     """Links ``(a, b)`` that connect the same lines as all links between like lines do.
 
     The bits are cut into ``max_bits + 2`` blocks, of which at least two are the
@@ -103,7 +103,7 @@ def _links(signed: DataFrame, min_similarity: float, max_bits: int, workspace: W
     shared = workspace.store(members.join(least.drop("n"), "bucket"))
 
     to_least = shared.where("line <> least").select(F.col("line").alias("a"), F.col("least").alias("b")).distinct()
-    first = workspace.store(_alike(to_least, signed, min_similarity, max_bits))
+    first = workspace.store(_alike(to_least, texts, signed, min_similarity, max_bits, workspace))
     found = workspace.store(connected_components(first, workspace))
     placed = (shared.join(found.toDF("line", "component"), "line", "left")
               .withColumn("component", F.coalesce("component", "line"))
@@ -116,17 +116,21 @@ def _links(signed: DataFrame, min_similarity: float, max_bits: int, workspace: W
                        & (F.col("line") != F.col("least"))
                        & (F.bit_count(F.col("a_hash").bitwiseXOR(F.col("simhash"))) <= max_bits))
             .select(F.greatest("a", "line").alias("a"), F.least("a", "line").alias("b")).distinct())
-    return first.union(_alike(rest, signed, min_similarity, max_bits))
+    return first.union(_alike(rest, texts, signed, min_similarity, max_bits, workspace))
 
 
-def _alike(pairs: DataFrame, signed: DataFrame, min_similarity: float, max_bits: int) -> DataFrame:
-    """The ``pairs`` whose SimHashes and texts are close enough."""
-    side = lambda name, *columns: signed.select(F.col("line").alias(name),
-                                                *[F.col(c).alias(f"{name}_{c}") for c in columns])
-    near = (pairs.join(side("a", "simhash"), "a").join(side("b", "simhash"), "b")
-            .where(F.bit_count(F.col("a_simhash").bitwiseXOR(F.col("b_simhash"))) <= max_bits).select("a", "b"))
-    texts = near.join(side("a", "words"), "a").join(side("b", "words"), "b")
-    edited = texts.select("a", "b", _word_letters(F.col("a_words")).alias("x"), _word_letters(F.col("b_words")).alias("y"))
+def _alike(pairs: DataFrame, texts: DataFrame, signed: DataFrame, min_similarity: float, max_bits: int,
+           workspace: Workspace) -> DataFrame:
+    """The ``pairs`` whose SimHashes and texts are close enough.
+
+    Pairs with close SimHashes are stored first: Spark then knows their number and
+    can send them to the texts, and otherwise moves the texts once for both sides.
+    """
+    near = workspace.store(pairs.join(signed.toDF("a", "a_hash"), "a").join(signed.toDF("b", "b_hash"), "b")
+                           .where(F.bit_count(F.col("a_hash").bitwiseXOR(F.col("b_hash"))) <= max_bits).select("a", "b"))
+    both = (near.withColumn("line", F.explode(F.array("a", "b"))).join(texts.select("line", "words"), "line")
+            .groupBy("a", "b").agg(F.collect_list("words").alias("words")))
+    edited = both.select("a", "b", _word_letters(F.col("words")[0]).alias("x"), _word_letters(F.col("words")[1]).alias("y"))
     allowed = f"cast(floor(greatest(length(x), length(y)) * {round(1 - min_similarity, 9)}) as int)"
     return edited.where(F.expr(f"levenshtein(x, y, {allowed}) >= 0")).select("a", "b")
 
