@@ -29,21 +29,18 @@ def without_repeated_lines(docs: DataFrame, min_similarity: float = 0.8, max_bit
     text are one document.
     """
     workspace = Workspace(docs.sparkSession)
-    keyed = docs.withColumn("__text", F.xxhash64("text"))
-    lines = keyed.select("doc_id", "__text", F.posexplode(F.split("text", "\n")).alias("pos", "line"))
-    lines = lines.where(_has_words(F.col("line"))).withColumn("words", _normalised(F.col("line"))).drop("line")
-    distinct = workspace.store(lines.groupBy(F.xxhash64("words").alias("line"))
-                .agg(F.min(F.struct("doc_id", "__text", "pos")).alias("first"), F.min("words").alias("words")))
-    links = _links(distinct, workspace.store(_simhashes(distinct)), min_similarity, max_bits, workspace)
+    keyed = docs.withColumn("__doc", F.struct("doc_id", F.xxhash64("text").alias("text")))
+    lines = keyed.select("__doc", F.posexplode(F.split("text", "\n")).alias("pos", "line"))
+    lines = lines.where(_has_words(F.col("line"))).select("__doc", "pos", _normalised(F.col("line")).alias("words"))
+    distinct = (lines.withColumn("line", F.xxhash64("words")).groupBy("line")
+                .agg(F.min(F.struct("__doc", "pos")).alias("first"), F.min("words").alias("words")))
+    distinct = workspace.store(distinct.join(_simhashes(distinct), "line"))
+    links = _links(distinct, min_similarity, max_bits, workspace)
     groups = connected_components(links, workspace)
     kept = (distinct.select("line", "first").join(groups.withColumnRenamed("node", "line"), "line", "left")
             .groupBy(F.coalesce("component", "line").alias("component")).agg(F.min("first").alias("first"))
-            .groupBy("first.doc_id", "first.__text").agg(F.collect_list("first.pos").alias("__kept"))
-            .withColumnRenamed("doc_id", "__doc_id"))
-    once = keyed.dropDuplicates(["doc_id", "__text"])
-    rebuilt = (once.join(kept.withColumnRenamed("__text", "__of"),
-                         F.col("doc_id").eqNullSafe(F.col("__doc_id")) & (F.col("__text") == F.col("__of")), "left")
-               .withColumn("__lines", F.split("text", "\n")))
+            .groupBy("first.__doc").agg(F.collect_list("first.pos").alias("__kept")))
+    rebuilt = keyed.dropDuplicates(["__doc"]).join(kept, "__doc", "left").withColumn("__lines", F.split("text", "\n"))
     blank = F.filter(F.expr("sequence(0, size(__lines) - 1)"),
                      lambda i: ~_has_words(F.get("__lines", i)))
     stays = F.expr("array_intersect(sequence(0, size(__lines) - 1), __stay)")
@@ -66,10 +63,15 @@ def _normalised(line: Column) -> Column:
 
 
 def _simhashes(lines: DataFrame) -> DataFrame:
-    """``(line, simhash)``: a bit is set if over half of the words' hashes have it."""
-    hashed = lines.select("line", F.explode(F.split("words", " ")).alias("word")).select(
-        "line", F.xxhash64("word").alias("hash"))
-    sums = hashed.groupBy("line").agg(F.count(F.lit(1)).alias("n"), *[
+    """``(line, simhash)``: a bit is set if over half of the words' hashes have it.
+
+    ``lines`` are grouped by ``line`` already, so their words are summed where they
+    are.  Using ``first`` as well lets Spark read the shuffle that made ``lines``
+    again, where it would otherwise make one without that column.
+    """
+    hashed = lines.select("line", "first.pos", F.explode(F.split("words", " ")).alias("word")).select(
+        "line", "pos", F.xxhash64("word").alias("hash"))
+    sums = hashed.groupBy("line").agg(F.count("pos").alias("n"), *[
         F.sum(F.shiftright("hash", i).bitwiseAND(_LANES)).alias(f"sum{i}") for i in range(_LANE)])
     lane = lambda i, k: F.shiftright(f"sum{i}", _LANE * k).bitwiseAND((1 << _LANE) - 1)
     bits = [F.when(lane(i, k) * 2 > F.col("n"), 1 << _LANE * k + i).otherwise(0).cast("bigint")
@@ -80,7 +82,7 @@ def _simhashes(lines: DataFrame) -> DataFrame:
     return sums.select("line", total.alias("simhash"))
 
 
-def _links(texts: DataFrame, signed: DataFrame, min_similarity: float, max_bits: int, workspace: Workspace) -> DataFrame:
+def _links(lines: DataFrame, min_similarity: float, max_bits: int, workspace: Workspace) -> DataFrame:
     """Links ``(a, b)`` that connect the same lines as all links between like lines do.
 
     The bits are cut into ``max_bits + 2`` blocks, of which at least two are the
@@ -98,12 +100,12 @@ def _links(texts: DataFrame, signed: DataFrame, min_similarity: float, max_bits:
     width = 2 * max(b - a for a, b in zip(edges, edges[1:]))
     buckets = F.array(*[F.lit(k << width).bitwiseOR(F.shiftleft(block(i), width // 2)).bitwiseOR(block(j))
                         for k, (i, j) in enumerate(pairs)])
-    members = signed.select("line", "simhash", F.explode(buckets).alias("bucket"))
+    members = lines.select("line", "simhash", F.explode(buckets).alias("bucket"))
     least = members.groupBy("bucket").agg(F.min("line").alias("least"), F.count(F.lit(1)).alias("n")).where("n > 1")
     shared = workspace.store(members.join(least.drop("n"), "bucket"))
 
     to_least = shared.where("line <> least").select(F.col("line").alias("a"), F.col("least").alias("b")).distinct()
-    first = workspace.store(_alike(to_least, texts, signed, min_similarity, max_bits, workspace))
+    first = workspace.store(_alike(to_least, lines, min_similarity, max_bits, workspace))
     found = workspace.store(connected_components(first, workspace))
     placed = (shared.join(found.toDF("line", "component"), "line", "left")
               .withColumn("component", F.coalesce("component", "line"))
@@ -116,19 +118,19 @@ def _links(texts: DataFrame, signed: DataFrame, min_similarity: float, max_bits:
                        & (F.col("line") != F.col("least"))
                        & (F.bit_count(F.col("a_hash").bitwiseXOR(F.col("simhash"))) <= max_bits))
             .select(F.greatest("a", "line").alias("a"), F.least("a", "line").alias("b")).distinct())
-    return first.union(_alike(rest, texts, signed, min_similarity, max_bits, workspace))
+    return first.union(_alike(rest, lines, min_similarity, max_bits, workspace))
 
 
-def _alike(pairs: DataFrame, texts: DataFrame, signed: DataFrame, min_similarity: float, max_bits: int,
-           workspace: Workspace) -> DataFrame:
+def _alike(pairs: DataFrame, lines: DataFrame, min_similarity: float, max_bits: int, workspace: Workspace) -> DataFrame:
     """The ``pairs`` whose SimHashes and texts are close enough.
 
     Pairs with close SimHashes are stored first: Spark then knows their number and
     can send them to the texts, and otherwise moves the texts once for both sides.
     """
+    signed = lines.select("line", "simhash")
     near = workspace.store(pairs.join(signed.toDF("a", "a_hash"), "a").join(signed.toDF("b", "b_hash"), "b")
                            .where(F.bit_count(F.col("a_hash").bitwiseXOR(F.col("b_hash"))) <= max_bits).select("a", "b"))
-    both = (near.withColumn("line", F.explode(F.array("a", "b"))).join(texts.select("line", "words"), "line")
+    both = (near.withColumn("line", F.explode(F.array("a", "b"))).join(lines.select("line", "words"), "line")
             .groupBy("a", "b").agg(F.collect_list("words").alias("words")))
     edited = both.select("a", "b", _word_letters(F.col("words")[0]).alias("x"), _word_letters(F.col("words")[1]).alias("y"))
     allowed = f"cast(floor(greatest(length(x), length(y)) * {round(1 - min_similarity, 9)}) as int)"
