@@ -29,15 +29,20 @@ def without_repeated_lines(docs: DataFrame, min_similarity: float = 0.8, max_bit
     text are one document.
     """
     workspace = Workspace(docs.sparkSession)
-    keyed = docs.withColumn("__doc", F.struct("doc_id", F.xxhash64("text").alias("text")))
+    # The hash may be NULL, as stored columns may be: keys of one type let Spark join texts where it grouped them.
+    text_hash = F.when(F.col("text").isNotNull(), F.xxhash64("text"))
+    keyed = docs.withColumn("__doc", F.struct("doc_id", text_hash.alias("text")))
     lines = keyed.select("__doc", F.posexplode(F.split("text", "\n")).alias("pos", "line"))
     lines = lines.where(_has_words(F.col("line"))).select("__doc", "pos", _normalised(F.col("line")).alias("words"))
     distinct = (lines.withColumn("line", F.xxhash64("words")).groupBy("line")
                 .agg(F.min(F.struct("__doc", "pos")).alias("first"), F.min("words").alias("words")))
-    distinct = workspace.store(distinct.join(_simhashes(distinct), "line"))
-    links = _links(distinct, min_similarity, max_bits, workspace)
-    groups = connected_components(links, workspace)
-    kept = (distinct.select("line", "first").join(groups.withColumnRenamed("node", "line"), "line", "left")
+    with Workspace(docs.sparkSession) as scratch:
+        distinct = scratch.store(distinct.join(_simhashes(distinct), "line").select(
+            "line", "first", "simhash", _word_letters(F.col("words")).alias("letters")))
+        links = _links(distinct, min_similarity, max_bits, scratch)
+        groups = workspace.store(connected_components(links, scratch))
+        firsts = workspace.store(distinct.select("line", "first"))
+    kept = (firsts.join(groups.withColumnRenamed("node", "line"), "line", "left")
             .groupBy(F.coalesce("component", "line").alias("component")).agg(F.min("first").alias("first"))
             .groupBy("first.__doc").agg(F.collect_list("first.pos").alias("__kept")))
     rebuilt = keyed.dropDuplicates(["__doc"]).join(kept, "__doc", "left").withColumn("__lines", F.split("text", "\n"))
@@ -100,14 +105,14 @@ def _links(lines: DataFrame, min_similarity: float, max_bits: int, workspace: Wo
     width = 2 * max(b - a for a, b in zip(edges, edges[1:]))
     buckets = F.array(*[F.lit(k << width).bitwiseOR(F.shiftleft(block(i), width // 2)).bitwiseOR(block(j))
                         for k, (i, j) in enumerate(pairs)])
-    members = lines.select("line", "simhash", F.explode(buckets).alias("bucket"))
+    members = lines.select("line", F.explode(buckets).alias("bucket"))
     least = members.groupBy("bucket").agg(F.min("line").alias("least"), F.count(F.lit(1)).alias("n")).where("n > 1")
     shared = workspace.store(members.join(least.drop("n"), "bucket"))
 
     to_least = shared.where("line <> least").select(F.col("line").alias("a"), F.col("least").alias("b")).distinct()
     first = workspace.store(_alike(to_least, lines, min_similarity, max_bits, workspace))
     found = workspace.store(connected_components(first, workspace))
-    placed = (shared.join(found.toDF("line", "component"), "line", "left")
+    placed = (shared.join(lines.select("line", "simhash"), "line").join(found.toDF("line", "component"), "line", "left")
               .withColumn("component", F.coalesce("component", "line"))
               .join(found.toDF("least", "least_component"), "least", "left")
               .withColumn("least_component", F.coalesce("least_component", "least")))
@@ -130,11 +135,10 @@ def _alike(pairs: DataFrame, lines: DataFrame, min_similarity: float, max_bits:
     signed = lines.select("line", "simhash")
     near = workspace.store(pairs.join(signed.toDF("a", "a_hash"), "a").join(signed.toDF("b", "b_hash"), "b")
                            .where(F.bit_count(F.col("a_hash").bitwiseXOR(F.col("b_hash"))) <= max_bits).select("a", "b"))
-    both = (near.withColumn("line", F.explode(F.array("a", "b"))).join(lines.select("line", "words"), "line")
-            .groupBy("a", "b").agg(F.collect_list("words").alias("words")))
-    edited = both.select("a", "b", _word_letters(F.col("words")[0]).alias("x"), _word_letters(F.col("words")[1]).alias("y"))
+    both = (near.withColumn("line", F.explode(F.array("a", "b"))).join(lines.select("line", "letters"), "line")
+            .groupBy("a", "b").agg(F.min("letters").alias("x"), F.max("letters").alias("y")))
     allowed = f"cast(floor(greatest(length(x), length(y)) * {round(1 - min_similarity, 9)}) as int)"
-    return edited.where(F.expr(f"levenshtein(x, y, {allowed}) >= 0")).select("a", "b")
+    return both.where(F.expr(f"levenshtein(x, y, {allowed}) >= 0")).select("a", "b")
 
 
 def _word_letters(words: Column) -> Column:
