@@ -24,6 +24,9 @@ _ROWS_AT_ONCE = 100_000
 #: Bytes of strings in one suffix array, and strings of one hash above which windows are counted instead.
 _ARRAY_BYTES = 1 << 20
 _MOST_STRINGS = 1000
+#: Windows in a piece of such a string, and strings that are cut into pieces at once.
+_PIECE_WINDOWS = 20
+_STRINGS_AT_ONCE = 1000
 
 
 def suffix_array(codes: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray]:
@@ -97,8 +100,8 @@ def maximal_repeats(strings: list[bytes], min_length: int) -> Iterator[tuple[int
             stack[-1][2] = several
 
 
-def _owned_windows(data: bytes, min_bytes: int) -> Iterator[tuple[int, int, int]]:
-    """``(hash, start, size)`` of the strings that ``data`` is cut into."""
+def _owned_windows(data: bytes, min_bytes: int) -> Iterator[tuple[int, int, int, int]]:
+    """``(hash, start, size, place)`` of the strings that ``data`` is cut into."""
     codes, width = np.frombuffer(data, np.uint8), min_bytes - _GRAM + 1
     for first in range(0, len(data) - min_bytes + 1, _WINDOWS_AT_ONCE):
         hashes = codes[first:first + _WINDOWS_AT_ONCE + min_bytes - 1].astype(np.uint64) + np.uint64(1)
@@ -116,7 +119,8 @@ def _owned_windows(data: bytes, min_bytes: int) -> Iterator[tuple[int, int, int]
         starts = np.concatenate([[0], np.flatnonzero(least[1:] != least[:-1]) + 1])
         sizes = np.diff(np.append(starts, len(least))) + min_bytes - 1
         keys = (least[starts] >> np.uint64(_PLACE_BITS)).astype(np.int64)
-        yield from zip(keys.tolist(), (starts + first).tolist(), sizes.tolist())
+        places = (least[starts] & np.uint64((1 << _PLACE_BITS) - 1)).astype(np.int64) + first
+        yield from zip(keys.tolist(), (starts + first).tolist(), sizes.tolist(), places.tolist())
 
 
 def _covered(group: pd.DataFrame, min_bytes: int) -> pd.DataFrame:
@@ -163,7 +167,7 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
             for doc_id, text, text_id in zip(batch["doc_id"], batch["text"], batch["text_id"]):
                 data = text.encode()
                 rows += [(key, xxhash.xxh3_64_intdigest(data[start:start + size]) - (1 << 63), start, size, doc_id, text_id)
-                         for key, start, size in _owned_windows(data, min_bytes)]
+                         for key, start, size, _ in _owned_windows(data, min_bytes)]
                 if len(rows) >= _ROWS_AT_ONCE:
                     yield pd.DataFrame(rows, columns=columns)
                     rows = []
@@ -184,7 +188,7 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
     few = parts.where(F.col("strings") <= _MOST_STRINGS)
     compared = few.groupBy(F.pmod("gram", F.lit(total // _ARRAY_BYTES + 1))).applyInPandas(
         lambda group: _covered(group, min_bytes), "gram bigint, whole bigint, lead bigint, length bigint")
-    counted = _by_windows(parts.where(F.col("strings") > _MOST_STRINGS), min_bytes)
+    counted = _by_windows(parts.where(F.col("strings") > _MOST_STRINGS), min_bytes, workspace)
     inside = workspace.store(compared.union(counted))
     again = different.where("n > 1").select("gram", "whole", F.lit(0).cast("bigint").alias("lead"), F.col("at.size").alias("length"))
     once = different.where("n = 1").join(inside, ["gram", "whole"]).select("gram", "whole", "lead", "length")
@@ -192,21 +196,43 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
             .select("text_id", (F.col("start") + F.col("lead")).alias("start"), "length").distinct())
 
 
-def _by_windows(parts: DataFrame, min_bytes: int) -> DataFrame:
-    """The same spans for hashes with very many strings, whose windows are counted one by one over all tasks."""
+def _by_windows(parts: DataFrame, min_bytes: int, workspace: Workspace) -> DataFrame:
+    """The same spans for hashes with very many strings, whose windows are counted over all tasks.
+
+    Strings are first cut into pieces of some windows, at fixed distances from the
+    place that they share.  A piece that occurs again is one span; only windows of
+    different pieces are counted one by one.
+    """
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for first in range(0, len(batch), _STRINGS_AT_ONCE):
+                rows = []
+                for row in batch.iloc[first:first + _STRINGS_AT_ONCE].itertuples():
+                    place = next(_owned_windows(row.data, min_bytes))[3]
+                    end = row.size - min_bytes + 1
+                    cuts = [0, *range(place % _PIECE_WINDOWS + 1, end, _PIECE_WINDOWS), end]
+                    for lead, following in zip(cuts, cuts[1:]):
+                        data = row.data[lead:following + min_bytes - 1]
+                        rows.append((row.gram, row.whole, row.n, lead, xxhash.xxh3_64_intdigest(data) - (1 << 63), data))
+                yield pd.DataFrame(rows, columns=["gram", "whole", "n", "lead", "piece", "data"])
 
     def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for first in range(0, len(batch), _ROWS_AT_ONCE // min_bytes + 1):
-                rows = [(row.gram, row.whole, row.n, i, xxhash.xxh3_64_intdigest(row.data[i:i + min_bytes]) - (1 << 63))
-                        for row in batch.iloc[first:first + _ROWS_AT_ONCE // min_bytes + 1].itertuples()
-                        for i in range(row.size - min_bytes + 1)]
-                yield pd.DataFrame(rows, columns=["gram", "whole", "n", "lead", "window"])
-
-    every = parts.select("gram", "whole", "n", "size", "data").mapInPandas(
-        windows, "gram bigint, whole bigint, n bigint, lead bigint, window bigint")
+            rows = [(row.piece, row.n, i, xxhash.xxh3_64_intdigest(row.data[i:i + min_bytes]) - (1 << 63))
+                    for row in batch.itertuples() for i in range(len(row.data) - min_bytes + 1)]
+            yield pd.DataFrame(rows, columns=["piece", "n", "inner", "window"])
+
+    pieces = workspace.store(parts.select("gram", "whole", "n", "size", "data").mapInPandas(
+        cut, "gram bigint, whole bigint, n bigint, lead bigint, piece bigint, data binary"))
+    different = workspace.store(pieces.groupBy("piece").agg(F.sum("n").alias("n"), F.min("data").alias("data")))
+    every = different.mapInPandas(windows, "piece bigint, n bigint, inner bigint, window bigint")
     twice = every.groupBy("window").agg(F.sum("n").alias("times")).where("times > 1")
-    return every.join(twice, "window").select("gram", "whole", "lead", F.lit(min_bytes).cast("bigint").alias("length"))
+    inside = every.where("n = 1").join(twice, "window").select("piece", "inner", F.lit(min_bytes).cast("bigint").alias("length"))
+    again = different.where("n > 1").select("piece", F.lit(0).cast("bigint").alias("inner"),
+                                            F.octet_length("data").cast("bigint").alias("length"))
+    return pieces.drop("data").join(again.union(inside), "piece").select(
+        "gram", "whole", (F.col("lead") + F.col("inner")).alias("lead"), "length")
 
 
 def without_repeated_passages(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
