@@ -1,26 +1,30 @@
 """Removal of lines that repeat, exactly or nearly, anywhere in a set of documents."""
 
-from itertools import combinations
+import math
 
 from pyspark.sql import Column, DataFrame, functions as F
 
 from orderflow.llm.components import connected_components
 from orderflow.llm.storage import Workspace
 
-#: Bits of a line's SimHash. Three counters of 21 bits share a long while words are summed.
-_BITS, _LANE = 63, 21
-_LANES = sum(1 << _LANE * i for i in range(3))
+#: Words are coded as letters of this many bits; by the last bits of the code a table tells how common a word is.
+_LETTER_BITS, _TABLE_BITS = 19, 14
+_FIRST_LETTER = 0x10000
+#: Numbers of 64 bits that hold which words a line has an odd number of times.
+_PARITIES = [f"parity{i}" for i in range(4)]
+#: One line in so many is looked at for how common words are.
+_COUNTED_SHARE = 16
 
 
-def without_repeated_lines(docs: DataFrame, min_similarity: float = 0.8, max_bits: int = 3) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, min_similarity: float = 0.8) -> DataFrame:
     """``docs`` with one occurrence left of every group of like lines.
 
     Lines are compared in lower case with runs of other characters than letters
     and digits as one space; lines that have neither stay as they are.  Two
-    lines are linked if their SimHashes over words differ in at most
-    ``max_bits`` bits and their edit similarity (1 less the words to insert,
-    delete or replace over the words of the longer line) is at least ``min_similarity``.  Of each group that
-    links connect, the occurrence with the least ``doc_id`` (NULL first) and
+    lines are linked if their edit similarity (1 less the words to insert,
+    delete or replace over the words of the longer line) is at least
+    ``min_similarity``, which must be above 0.5.  Of each group that links
+    connect, the occurrence with the least ``doc_id`` (NULL first) and
     then the earliest line stays.  ``n_chars``, where there is such a column,
     follows the text.
 
@@ -28,6 +32,8 @@ def without_repeated_lines(docs: DataFrame, min_similarity: float = 0.8, max_bit
     and empty texts too) stay unchanged.  Rows that repeat both ``doc_id`` and
     text are one document.
     """
+    if not 0.5 < min_similarity <= 1:
+        raise ValueError(f"min_similarity must be above 0.5 and at most 1, not {min_similarity}")
     workspace = Workspace(docs.sparkSession)
     # The hash may be NULL, as stored columns may be: keys of one type let Spark join texts where it grouped them.
     text_hash = F.when(F.col("text").isNotNull(), F.xxhash64("text"))
@@ -37,9 +43,9 @@ def without_repeated_lines(docs: DataFrame, min_similarity: float = 0.8, max_bit
     distinct = (lines.withColumn("line", F.xxhash64("words")).groupBy("line")
                 .agg(F.min(F.struct("__doc", "pos")).alias("first"), F.min("words").alias("words")))
     with Workspace(docs.sparkSession) as scratch:
-        distinct = scratch.store(distinct.join(_simhashes(distinct), "line").select(
-            "line", "first", "simhash", _word_letters(F.col("words")).alias("letters")))
-        links = _links(distinct, min_similarity, max_bits, scratch)
+        distinct = scratch.store(distinct.join(_parities(distinct), "line").select(
+            "line", "first", "n", *_PARITIES, _word_letters(F.col("words")).alias("letters")))
+        links = _links(distinct, round(1 - min_similarity, 9), scratch)
         groups = workspace.store(connected_components(links, scratch))
         firsts = workspace.store(distinct.select("line", "first"))
     kept = (firsts.join(groups.withColumnRenamed("node", "line"), "line", "left")
@@ -67,81 +73,100 @@ def _normalised(line: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]+", " "))
 
 
-def _simhashes(lines: DataFrame) -> DataFrame:
-    """``(line, simhash)``: a bit is set if over half of the words' hashes have it.
+def _parities(lines: DataFrame) -> DataFrame:
+    """``(line, n, parity0, ...)``: the number of words, and a bit for each hash that an odd number of them has.
 
-    ``lines`` are grouped by ``line`` already, so their words are summed where they
+    ``lines`` are grouped by ``line`` already, so their words are combined where they
     are.  Using ``first`` as well lets Spark read the shuffle that made ``lines``
     again, where it would otherwise make one without that column.
     """
     hashed = lines.select("line", "first.pos", F.explode(F.split("words", " ")).alias("word")).select(
         "line", "pos", F.xxhash64("word").alias("hash"))
-    sums = hashed.groupBy("line").agg(F.count("pos").alias("n"), *[
-        F.sum(F.shiftright("hash", i).bitwiseAND(_LANES)).alias(f"sum{i}") for i in range(_LANE)])
-    lane = lambda i, k: F.shiftright(f"sum{i}", _LANE * k).bitwiseAND((1 << _LANE) - 1)
-    bits = [F.when(lane(i, k) * 2 > F.col("n"), 1 << _LANE * k + i).otherwise(0).cast("bigint")
-            for k in range(3) for i in range(_LANE)]
-    total = bits[0]
-    for bit in bits[1:]:
-        total = total + bit
-    return sums.select("line", total.alias("simhash"))
-
-
-def _links(lines: DataFrame, min_similarity: float, max_bits: int, workspace: Workspace) -> DataFrame:
+    bit = F.expr("shiftleft(1L, cast(hash & 63 as int))")
+    part = F.shiftright("hash", 6).bitwiseAND(len(_PARITIES) - 1)
+    return hashed.groupBy("line").agg(F.count("pos").alias("n"), *[
+        F.bit_xor(F.when(part == i, bit).otherwise(F.lit(0).cast("bigint"))).alias(name) for i, name in enumerate(_PARITIES)])
+
+
+def _buckets(lines: DataFrame, share: float) -> DataFrame:
+    """``(line, bucket)``, with a bucket in common for any two lines that differ in at most ``share`` of their words.
+
+    Buckets are pairs of words that follow each other; the last word is paired with
+    the end.  An edit changes at most two pairs, so of a line's pairs at most
+    ``2 * share`` are missing in a line like it.  If all lines order their pairs in
+    the same way, the first pair that both lines have is thus among the first
+    ``2 * share`` and one of either.  Pairs with an uncommon word come first, which
+    keeps buckets small; how common words are needs no exact count for that.
+    """
+    codes = F.transform(F.split("letters", ""), lambda letter: F.ascii(letter) - _FIRST_LETTER)
+    cell = lambda code: code.bitwiseAND((1 << _TABLE_BITS) - 1)
+    counted = (lines.where(F.pmod("line", F.lit(_COUNTED_SHARE)) == 0).select(F.explode(codes).alias("code"))
+               .groupBy(cell(F.col("code")).alias("cell")).count().collect())
+    levels = [0] * (1 << _TABLE_BITS)
+    for row in counted:
+        levels[row["cell"]] = int(4 * math.log2(row["count"] + 1))
+    table = F.split(F.lit(" ".join(map(str, levels))), " ").cast("array<int>")
+    level = lambda code: F.get(table, cell(code))
+    pair = lambda a, b: (F.shiftleft(F.least(level(a), level(b)).cast("bigint"), 2 * _LETTER_BITS + 1)
+                         .bitwiseOR(F.shiftleft(a.cast("bigint"), _LETTER_BITS + 1)).bitwiseOR(F.coalesce(b + 1, F.lit(0))))
+    coded = lines.select("line", "n", codes.alias("codes"))
+    pairs = coded.select("line", "n", F.zip_with("codes", F.expr("slice(codes, 2, size(codes))"), pair).alias("pairs"))
+    first = F.slice(F.sort_array(F.array_distinct("pairs")), F.lit(1), F.expr(f"cast(floor(n * {2 * share:.9f}) as int) + 1"))
+    return pairs.select("line", F.explode(first).alias("bucket"))
+
+
+def _links(lines: DataFrame, share: float, workspace: Workspace) -> DataFrame:
     """Links ``(a, b)`` that connect the same lines as all links between like lines do.
 
-    The bits are cut into ``max_bits + 2`` blocks, of which at least two are the
-    same in any two lines to be linked; lines that share such a pair of blocks
-    form a bucket.  First every line is compared with the least line of its
-    buckets.  Then lines that this leaves apart from their bucket's least line
-    are compared with all lines of the bucket to which they have no connection
-    yet.  So a bucket of many versions of one line costs a comparison each, not
-    one for every pair.
+    First every line is compared with the least line of its buckets.  Then lines
+    that this leaves apart from their bucket's least line are compared with all
+    lines of the bucket to which they have no connection yet.  So a bucket of many
+    versions of one line costs a comparison each, not one for every pair.
     """
-    n = max_bits + 2
-    edges = [_BITS * i // n for i in range(n + 1)]
-    block = lambda i: F.shiftright("simhash", edges[i]).bitwiseAND((1 << edges[i + 1] - edges[i]) - 1)
-    pairs = list(combinations(range(n), 2))
-    width = 2 * max(b - a for a, b in zip(edges, edges[1:]))
-    buckets = F.array(*[F.lit(k << width).bitwiseOR(F.shiftleft(block(i), width // 2)).bitwiseOR(block(j))
-                        for k, (i, j) in enumerate(pairs)])
-    members = lines.select("line", F.explode(buckets).alias("bucket"))
+    members = workspace.store(_buckets(lines, share))
     least = members.groupBy("bucket").agg(F.min("line").alias("least"), F.count(F.lit(1)).alias("n")).where("n > 1")
     shared = workspace.store(members.join(least.drop("n"), "bucket"))
 
+    traits = lines.select("line", F.struct("n", *_PARITIES).alias("traits"))
     to_least = shared.where("line <> least").select(F.col("line").alias("a"), F.col("least").alias("b")).distinct()
-    first = workspace.store(_alike(to_least, lines, min_similarity, max_bits, workspace))
+    near = (to_least.join(traits.toDF("a", "a_traits"), "a").join(traits.toDF("b", "b_traits"), "b")
+            .where(_may_be_alike("a_traits", "b_traits", share)).select("a", "b"))
+    first = workspace.store(_alike(near, lines, share, workspace))
     found = workspace.store(connected_components(first, workspace))
-    placed = (shared.join(lines.select("line", "simhash"), "line").join(found.toDF("line", "component"), "line", "left")
+    placed = (shared.join(traits, "line").join(found.toDF("line", "component"), "line", "left")
               .withColumn("component", F.coalesce("component", "line"))
               .join(found.toDF("least", "least_component"), "least", "left")
               .withColumn("least_component", F.coalesce("least_component", "least")))
     placed = workspace.store(placed)
     apart = placed.where("component <> least_component").select(
-        "bucket", F.col("line").alias("a"), F.col("simhash").alias("a_hash"), F.col("component").alias("a_component"))
+        "bucket", F.col("line").alias("a"), F.col("traits").alias("a_traits"), F.col("component").alias("a_component"))
     rest = (apart.join(placed, (apart.bucket == placed.bucket) & (F.col("a_component") != F.col("component"))
-                       & (F.col("line") != F.col("least"))
-                       & (F.bit_count(F.col("a_hash").bitwiseXOR(F.col("simhash"))) <= max_bits))
+                       & (F.col("line") != F.col("least")) & _may_be_alike("a_traits", "traits", share))
             .select(F.greatest("a", "line").alias("a"), F.least("a", "line").alias("b")).distinct())
-    return first.union(_alike(rest, lines, min_similarity, max_bits, workspace))
+    return first.union(_alike(rest, lines, share, workspace))
+
+
+def _may_be_alike(a: str, b: str, share: float) -> Column:
+    """False only for lines that differ in more than ``share`` of their words: an edit changes two parities at most."""
+    allowed = f"floor(greatest({a}.n, {b}.n) * {share:.9f})"
+    changed = " + ".join(f"bit_count({a}.{name} ^ {b}.{name})" for name in _PARITIES)
+    return F.expr(f"abs({a}.n - {b}.n) <= {allowed} and {changed} <= 2 * {allowed}")
 
 
-def _alike(pairs: DataFrame, lines: DataFrame, min_similarity: float, max_bits: int, workspace: Workspace) -> DataFrame:
-    """The ``pairs`` whose SimHashes and texts are close enough.
+def _alike(pairs: DataFrame, lines: DataFrame, share: float, workspace: Workspace) -> DataFrame:
+    """The ``pairs`` whose texts differ in at most ``share`` of their words.
 
-    Pairs with close SimHashes are stored first: Spark then knows their number and
-    can send them to the texts, and otherwise moves the texts once for both sides.
+    Pairs are stored first: Spark then knows their number and can send them to
+    the texts, and otherwise moves the texts once for both sides.
     """
-    signed = lines.select("line", "simhash")
-    near = workspace.store(pairs.join(signed.toDF("a", "a_hash"), "a").join(signed.toDF("b", "b_hash"), "b")
-                           .where(F.bit_count(F.col("a_hash").bitwiseXOR(F.col("b_hash"))) <= max_bits).select("a", "b"))
-    both = (near.withColumn("line", F.explode(F.array("a", "b"))).join(lines.select("line", "letters"), "line")
+    both = (workspace.store(pairs).withColumn("line", F.explode(F.array("a", "b")))
+            .join(lines.select("line", "letters"), "line")
             .groupBy("a", "b").agg(F.min("letters").alias("x"), F.max("letters").alias("y")))
-    allowed = f"cast(floor(greatest(length(x), length(y)) * {round(1 - min_similarity, 9)}) as int)"
+    allowed = f"cast(floor(greatest(length(x), length(y)) * {share:.9f}) as int)"
     return both.where(F.expr(f"levenshtein(x, y, {allowed}) >= 0")).select("a", "b")
 
 
 def _word_letters(words: Column) -> Column:
     """One letter for each word, from its hash, so that edits of letters are edits of words."""
-    codes = F.transform(F.split(words, " "), lambda w: F.hex(F.pmod(F.xxhash64(w), F.lit(1 << 14)) + 0x4E00))
-    return F.decode(F.unhex(F.array_join(codes, "")), "UTF-16BE")
+    codes = F.transform(F.split(words, " "), lambda w: F.hex(F.pmod(F.xxhash64(w), F.lit(1 << _LETTER_BITS)) + _FIRST_LETTER))
+    return F.decode(F.unhex(F.concat(F.lit("000"), F.array_join(codes, "000"))), "UTF-32")

@@ -33,6 +33,27 @@ def test_versions_of_a_line_form_one_group(spark):
     assert 0 in got and len(got) <= 20 + 1 + 4
 
 
+def test_every_line_within_the_limit_is_found(spark):
+    """A fifth of the words replaced, left out or added is enough to be alike; one more replaced word is not."""
+    random.seed(5)
+    common = [f"c{i}" for i in range(30)]
+    word = lambda: random.choice(common) if random.random() < 0.5 else f"w{random.randrange(10 ** 9)}"
+    texts, stay = [], set()
+    for n in list(range(5, 61)) * 3:
+        line = [word() for _ in range(n)]
+        like, unlike = line[:], line[:]
+        for i in random.sample(range(n), n // 5):
+            like[i] = random.choice([f"new{i}", f"new{i}", None, f"{like[i]} new{i}"] if n % 5 > 3 else [f"new{i}"])
+        for i in random.sample(range(n), n // 5 + 1):
+            unlike[i] = f"other{i}"
+        stay |= {len(texts), len(texts) + 2}
+        texts += [" ".join(line), " ".join(w for w in like if w), " ".join(unlike)]
+    alike = run(spark, [t for i, t in enumerate(texts) if i % 3 < 2])
+    assert set(alike) == set(range(0, len(alike) * 2, 2)) and len(alike) == len(texts) // 3
+    unlike = run(spark, [t for i, t in enumerate(texts) if i % 3 != 1])
+    assert len(unlike) == len(stay)
+
+
 def test_similarity_is_checked(spark):
     """Two orders of the same words have one SimHash, but are far apart in edits."""
     words = [f"{a}{b}" for a in "abcdefgh" for b in "klmnop"]
