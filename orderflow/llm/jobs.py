@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from orderflow.llm import embeddings, language, lines, mixing, repeats, simhash, toxicity
 from orderflow.llm.bpe import Tokenizer
+from orderflow.llm.exact import exact_copies
+from orderflow.llm.search import ranked_documents
 
 #: Expected severity from which a document counts as toxic: as likely above the lowest grade as not.
 TOXIC_SEVERITY = 0.5
@@ -79,3 +81,13 @@ def token_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Links and group of near copies of every embedding."""
     return embeddings.near_duplicate_vectors(read_table(spark, source_dir, "embeddings"))
+
+
+def exact_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Group of equal texts of every document, and the one that stays."""
+    return exact_copies(documents(spark, source_dir)).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def benchmark_search(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return ranked_documents(documents(spark, source_dir), read_table(spark, source_dir, "benchmark"))
