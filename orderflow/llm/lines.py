@@ -1,6 +1,7 @@
 """Removal of lines that repeat, exactly or nearly, anywhere in a set of documents."""
 
 import math
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, functions as F
 
@@ -44,7 +45,7 @@ def without_repeated_lines(docs: DataFrame, min_similarity: float = 0.8) -> Data
                 .agg(F.min(F.struct("__doc", "pos")).alias("first"), F.min("words").alias("words")))
     with Workspace(docs.sparkSession) as scratch:
         distinct = scratch.store(distinct.join(_parities(distinct), "line").select(
-            "line", "first", "n", *_PARITIES, _word_letters(F.col("words")).alias("letters")))
+            "line", "first", "n", "words", *_PARITIES, _word_letters(F.col("words")).alias("letters")))
         links = _links(distinct, round(1 - min_similarity, 9), scratch)
         groups = workspace.store(connected_components(links, scratch))
         firsts = workspace.store(distinct.select("line", "first"))
@@ -156,17 +157,47 @@ def _may_be_alike(a: str, b: str, share: float) -> Column:
 def _alike(pairs: DataFrame, lines: DataFrame, share: float, workspace: Workspace) -> DataFrame:
     """The ``pairs`` whose texts differ in at most ``share`` of their words.
 
+    Letters stand for words first.  Different words may share a letter, which
+    only makes lines look more alike, so pairs that pass are compared by word.
     Pairs are stored first: Spark then knows their number and can send them to
     the texts, and otherwise moves the texts once for both sides.
     """
     both = (workspace.store(pairs).withColumn("line", F.explode(F.array("a", "b")))
             .join(lines.select("line", "letters"), "line")
             .groupBy("a", "b").agg(F.min("letters").alias("x"), F.max("letters").alias("y")))
-    allowed = f"cast(floor(greatest(length(x), length(y)) * {share:.9f}) as int)"
-    return both.where(F.expr(f"levenshtein(x, y, {allowed}) >= 0")).select("a", "b")
+    close = workspace.store(both.where(_within(F.col("x"), F.col("y"), share)).select("a", "b"))
+    read = (close.withColumn("line", F.explode(F.array("a", "b"))).join(lines.select("line", "words"), "line")
+            .groupBy("a", "b").agg(F.min("words").alias("x"), F.max("words").alias("y")))
+    return read.where(_within(*_own_letters(F.col("x"), F.col("y")), share)).select("a", "b")
+
+
+def _within(x: Column, y: Column, share: float) -> Column:
+    """Whether ``x`` and ``y`` differ in at most ``share`` of their letters."""
+    allowed = F.floor(F.greatest(F.length(x), F.length(y)) * F.lit(Decimal(f"{share:.9f}"))).cast("int")
+    return F.call_function("levenshtein", x, y, allowed) >= 0
+
+
+def _own_letters(x: Column, y: Column) -> tuple[Column, Column]:
+    """Letters for the words of two lines, the same ones only for the same words.
+
+    Letters from hashes will do unless different words of the two lines share
+    one; then the words' places among all words of both lines are the letters.
+    """
+    words = F.array_distinct(F.concat(F.split(x, " "), F.split(y, " ")))
+    hashed = F.size(F.array_distinct(F.transform(words, _code))) == F.size(words)
+    place = lambda word: F.array_position(words, word)
+    letters = lambda line: F.when(hashed, _word_letters(line)).otherwise(_letters(F.transform(F.split(line, " "), place)))
+    return letters(x), letters(y)
+
+
+def _code(word: Column) -> Column:
+    return F.pmod(F.xxhash64(word), F.lit(1 << _LETTER_BITS))
+
+
+def _letters(codes: Column) -> Column:
+    return F.decode(F.unhex(F.concat(F.lit("000"), F.array_join(F.transform(codes, lambda c: F.hex(c + _FIRST_LETTER)), "000"))), "UTF-32")
 
 
 def _word_letters(words: Column) -> Column:
     """One letter for each word, from its hash, so that edits of letters are edits of words."""
-    codes = F.transform(F.split(words, " "), lambda w: F.hex(F.pmod(F.xxhash64(w), F.lit(1 << _LETTER_BITS)) + _FIRST_LETTER))
-    return F.decode(F.unhex(F.concat(F.lit("000"), F.array_join(codes, "000"))), "UTF-32")
+    return _letters(F.transform(F.split(words, " "), _code))

@@ -72,3 +72,36 @@ def test_very_long_lines(spark):
     long = "word " * 10_000
     got = run(spark, [long, long + "more", "\n".join(f"line {chr(97 + i % 26)}{i}" for i in range(0, 90_000, 300))])
     assert 0 in got and 1 not in got and len(got[2].text.split("\n")) == 300
+
+
+def test_short_unlike_lines_stay(spark):
+    texts = ["\n".join(f"item{i}" for i in range(20_000)), "\n".join(f"part number {i}" for i in range(20_000))]
+    assert {i: r.text for i, r in run(spark, texts).items()} == dict(enumerate(texts))
+
+
+def edits(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        before, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            before, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, before + (x != y))
+    return row[-1]
+
+
+def test_equals_brute_force(spark):
+    """Short and long lines, some of them edited again and again; of each connected group the first stays."""
+    random.seed(9)
+    lines = [[f"w{min(int(random.paretovariate(0.5)), 3000)}" for _ in range(random.choice([1, 2, 3, 5, 8, 12, 30]))] for _ in range(90)]
+    for _ in range(160):
+        line = list(random.choice(lines))
+        for _ in range(random.randrange(1, 2 + len(line) // 5)):
+            at = random.randrange(len(line))
+            line[at:at + random.randrange(2)] = random.choice([[], ["new"], ["old"]])
+        lines.append(line or ["one"])
+    group = list(range(len(lines)))
+    for i, a in enumerate(lines):
+        for j, b in enumerate(lines[:i]):
+            if group[i] != group[j] and edits(a, b) <= max(len(a), len(b)) // 5:
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    assert sorted(run(spark, [" ".join(line) for line in lines])) == sorted(set(group))
