@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from orderflow import schemas
 from orderflow.operators import conform, raw
 from orderflow.operators.relational import stamp_load_time
+from orderflow.session import path_exists
 from orderflow.sources import landing
 
 
@@ -56,24 +57,19 @@ class FactMerger:
         base = f"{self.root}/{part}"
         return base if batch_id is None else f"{base}/batch={batch_id}"
 
-    def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(hpath)
-
     def committed(self) -> DataFrame:
         """Ids of committed batches."""
-        if not self._exists(self._path("ledger")):
+        if not path_exists(self.spark, self._path("ledger")):
             return self.spark.createDataFrame([], "batch bigint")
-        return self.spark.read.parquet(self._path("ledger")).select(F.col("batch").cast("bigint"))
+        # The schema is given, as a stop in the first write leaves the ledger without a file.
+        return self.spark.read.schema("batch bigint").parquet(self._path("ledger"))
 
     def is_committed(self, batch_id: int) -> bool:
-        return self._exists(f"{self._path('ledger', batch_id)}/_SUCCESS")
+        return path_exists(self.spark, f"{self._path('ledger', batch_id)}/_SUCCESS")
 
     def _committed_part(self, part: str, schema_df: DataFrame, exclude: int,
                         months=None) -> DataFrame:
-        if not self._exists(self._path(part)):
+        if not path_exists(self.spark, self._path(part)):
             return schema_df.limit(0)
         # The schema is given, as a part may hold no file yet: a batch can be without rows of one kind.
         keys = T.StructType([T.StructField("batch", T.LongType()), T.StructField("ORDER_MONTH", T.StringType())])
@@ -93,6 +89,13 @@ class FactMerger:
         return self._committed_part("fact", self._empty_fact(), exclude=-1).select(
             *schemas.FACT_COLUMNS, "INSERT_DTS")
 
+    def lines_of(self, batches: list[int]) -> DataFrame:
+        """The lines that the given committed batches added to the fact."""
+        schema = T.StructType(schemas.FACT.fields + [T.StructField("batch", T.LongType()),
+                                                     T.StructField("ORDER_MONTH", T.StringType())])
+        stored = self.spark.read.schema(schema).parquet(self._path("fact"))
+        return stored.where(F.col("batch").isin(batches)).select(*schemas.FACT_COLUMNS)
+
     def merge(self, batch: FeedBatch) -> bool:
         """Merge one batch; returns False when it was already committed (nothing changes)."""
         if self.is_committed(batch.batch_id):

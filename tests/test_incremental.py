@@ -49,3 +49,17 @@ def test_interrupted_batch_is_ignored_then_redone(spark, sf0001):
     merged = merger.fact().drop("INSERT_DTS")
     rebuilt = layers.fact(spark, sf0001).drop("INSERT_DTS")
     assert merged.exceptAll(rebuilt).count() == 0 and rebuilt.exceptAll(merged).count() == 0
+
+
+def test_stop_in_the_first_ledger_write(spark, sf0001):
+    """Such a stop leaves the ledger's folder without a file."""
+    root = spark.sparkContext.getCheckpointDir() + f"/merge_{uuid.uuid4().hex}"
+    merger = FactMerger(spark, root)
+    batch = _split(spark, sf0001, 1)[0]
+    merger.merge(batch)
+    ledger = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/ledger/batch=0")
+    files = ledger.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    files.delete(ledger, True)
+    files.mkdirs(ledger)
+    assert merger.fact().count() == 0
+    assert merger.merge(batch) and merger.fact().count() == layers.fact(spark, sf0001).count()
