@@ -217,6 +217,11 @@ def uk_customer_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     return customers.uk_customer_totals(_uk_lines(spark, source_dir))
 
 
+def uk_returns_to_purchases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each UK return with the purchase it most likely reverses and the days between them."""
+    return customers.uk_returns_to_purchases(_uk_lines(spark, source_dir))
+
+
 def customer_rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Recency, frequency and monetary scores 1-5 of UK customers, for targeting."""
     return customers.customer_rfm_scores(_uk_lines(spark, source_dir))

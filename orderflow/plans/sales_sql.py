@@ -333,6 +333,18 @@ SELECT CUSTOMER_ID,
        min(ORDER_DATE) AS FIRST_ORDER, max(ORDER_DATE) AS LAST_ORDER
 FROM uk_lines WHERE CUSTOMER_ID IS NOT NULL GROUP BY CUSTOMER_ID""")
 
+UK_RETURNS_TO_PURCHASES_SQL = _with("""
+SELECT RETURN_ID, RETURN_DATE, CUSTOMER_ID, PRODUCT_ID, RETURNED_QUANTITY, PURCHASE_ID, PURCHASE_DATE,
+       CAST(date_diff('day', CAST(PURCHASE_DATE AS DATE), CAST(RETURN_DATE AS DATE)) AS INTEGER) AS DAYS_KEPT
+FROM (SELECT r.ORDER_ID AS RETURN_ID, r.ORDER_DATE AS RETURN_DATE, r.CUSTOMER_ID, r.PRODUCT_ID,
+             CAST(-r.QUANTITY AS DECIMAL(38,0)) AS RETURNED_QUANTITY, p.ORDER_ID AS PURCHASE_ID, p.ORDER_DATE AS PURCHASE_DATE,
+             row_number() OVER (PARTITION BY r.LINE_NUMBER ORDER BY p.ORDER_DATE DESC NULLS LAST, p.ORDER_ID DESC) AS N
+      FROM (SELECT *, row_number() OVER () AS LINE_NUMBER FROM uk_lines WHERE IS_RETURN) r
+      LEFT JOIN (SELECT * FROM uk_lines WHERE NOT IS_RETURN) p
+        ON p.CUSTOMER_ID = r.CUSTOMER_ID AND p.PRODUCT_ID = r.PRODUCT_ID AND p.ORDER_DATE <= r.ORDER_DATE
+      WHERE r.CUSTOMER_ID IS NOT NULL AND r.PRODUCT_ID IS NOT NULL AND r.ORDER_DATE IS NOT NULL)
+WHERE N = 1""")
+
 UK_RETURNS_BY_PRODUCT_SQL = _with("""
 SELECT PRODUCT_ID, SOLD_QUANTITY, RETURNED_QUANTITY, RETURN_LINES,
        CASE WHEN SOLD_QUANTITY <> 0
@@ -664,6 +676,7 @@ VIEW_SQL = {
     "usa_discount_impact": USA_DISCOUNT_IMPACT_SQL,
     "uk_customer_totals": UK_CUSTOMER_TOTALS_SQL,
     "uk_returns_by_product": UK_RETURNS_BY_PRODUCT_SQL,
+    "uk_returns_to_purchases": UK_RETURNS_TO_PURCHASES_SQL,
     "hourly_sales_profile": HOURLY_SALES_PROFILE_SQL,
     "uk_product_price_range": UK_PRODUCT_PRICE_RANGE_SQL,
     "customer_cohort_retention": CUSTOMER_COHORT_RETENTION_SQL,
