@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from orderflow.operators import (
-    approx, baskets, customers, forecast, marts, models, quality, reports,
+    approx, baskets, customers, forecast, marts, models, quality, recommend, reports,
 )
 from orderflow.operators.raw import raw_uk_sales_order
 from orderflow.plans import layers, sales
@@ -222,6 +222,11 @@ def uk_returns_to_purchases(spark: SparkSession, source_dir: str) -> DataFrame:
     return customers.uk_returns_to_purchases(_uk_lines(spark, source_dir))
 
 
+def uk_product_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ten products for each UK customer that they have not bought yet, learned from what all customers buy."""
+    return recommend.recommend_products(recommend.purchases(_uk_lines(spark, source_dir)))
+
+
 def customer_rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Recency, frequency and monetary scores 1-5 of UK customers, for targeting."""
     return customers.customer_rfm_scores(_uk_lines(spark, source_dir))
