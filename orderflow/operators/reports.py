@@ -15,6 +15,9 @@ from orderflow.operators.marts import (
 from orderflow.operators.ranking import rank_in_group, running_sum_in_group
 from orderflow.operators.relational import grouped_totals, map_values, null_safe_join
 
+#: Sketches of distinct orders hold up to two to this power of ids.
+_SKETCH_SIZE = 14
+
 
 def _ratio(num, den) -> F.Column:
     """num / den as a double; NULL when either is NULL or den is 0."""
@@ -266,3 +269,23 @@ def top_products_ranked(std: DataFrame) -> DataFrame:
     """Product totals ranked within country (the mart's ranking, without the stamp)."""
     return rank_in_group(product_totals(std), ["COUNTRY"], product_order(), "PRODUCT_RANK")
 
+
+
+def sales_cube(std: DataFrame) -> DataFrame:
+    """Lines, totals and an estimate of distinct orders for every subset of year, country and category.
+
+    BY_YEAR, BY_COUNTRY and BY_CATEGORY tell what a row is grouped by, as NULL is
+    a value of these columns too.  Lines are read once, for the finest level;
+    the others add up its totals and merge its sketches, which count up to some
+    16,000 orders exactly and are within 5% beyond that.
+    """
+    levels = ["YEAR", "COUNTRY", "CATEGORY"]
+    finest = std.groupBy(F.year("ORDER_DATE").alias("YEAR"), "COUNTRY", "CATEGORY").agg(
+        F.count(F.lit(1)).alias("LINES"), *[F.sum(c).alias(t) for t, c in TOTALS.items()],
+        F.theta_sketch_agg("ORDER_ID", _SKETCH_SIZE).alias("orders"))
+    flags = [(F.grouping(c) == 0).alias(f"BY_{c}") for c in levels]
+    cube = finest.cube(*levels).agg(
+        *flags, F.sum("LINES").alias("LINES"), *[F.sum(t).cast(schemas.WHOLE).alias(t) for t in TOTALS],
+        F.theta_sketch_estimate(F.theta_union_agg("orders", _SKETCH_SIZE)).alias("APPROX_ORDERS"))
+    # Without any line, the grand total would still have a row.
+    return cube.where("LINES > 0").select(*[f"BY_{c}" for c in levels], *levels, "LINES", *TOTALS, "APPROX_ORDERS")

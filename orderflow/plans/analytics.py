@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from orderflow.operators import (
-    approx, baskets, customers, forecast, marts, models, quality, recommend, reports,
+    approx, baskets, customers, forecast, marts, models, periods, products, quality, recommend, reports,
 )
 from orderflow.operators.raw import raw_uk_sales_order
 from orderflow.plans import layers, sales
@@ -210,6 +210,23 @@ def uk_late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.uk_late_arrivals(uk_typed_lines(spark, source_dir))
 
 
+# --- records and periods -------------------------------------------------------------
+
+def product_master(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One master record for each product id of any feed, with its other names."""
+    return products.product_master(layers.fact(spark, source_dir))
+
+
+def sales_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Totals and order counts at every level of year, reporting country and category."""
+    return reports.sales_cube(layers.standardized(spark, source_dir))
+
+
+def usa_customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Segment and address of each USA customer with the days on which they were valid."""
+    return periods.customer_history(_feed(spark, source_dir, feeds.USA_ORDERS))
+
+
 # --- UK customers and products -------------------------------------------------------
 
 def uk_customer_totals(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -333,6 +333,41 @@ SELECT CUSTOMER_ID,
        min(ORDER_DATE) AS FIRST_ORDER, max(ORDER_DATE) AS LAST_ORDER
 FROM uk_lines WHERE CUSTOMER_ID IS NOT NULL GROUP BY CUSTOMER_ID""")
 
+PRODUCT_MASTER_SQL = _with("""
+SELECT PRODUCT_ID, PRODUCT_NAME, CATEGORY, SUB_CATEGORY,
+       list_sort(list_filter(coalesce(NAMES, []), lambda x: x <> PRODUCT_NAME)) AS OTHER_NAMES, FIRST_ORDER, LAST_ORDER
+FROM (SELECT p.PRODUCT_ID,
+             (SELECT PRODUCT_NAME FROM fact f WHERE f.PRODUCT_ID = p.PRODUCT_ID AND PRODUCT_NAME IS NOT NULL
+              GROUP BY ALL ORDER BY count(*) DESC, PRODUCT_NAME LIMIT 1) AS PRODUCT_NAME,
+             (SELECT CATEGORY FROM fact f WHERE f.PRODUCT_ID = p.PRODUCT_ID AND CATEGORY IS NOT NULL
+              GROUP BY ALL ORDER BY count(*) DESC, CATEGORY LIMIT 1) AS CATEGORY,
+             (SELECT SUB_CATEGORY FROM fact f WHERE f.PRODUCT_ID = p.PRODUCT_ID AND SUB_CATEGORY IS NOT NULL
+              GROUP BY ALL ORDER BY count(*) DESC, SUB_CATEGORY LIMIT 1) AS SUB_CATEGORY,
+             NAMES, FIRST_ORDER, LAST_ORDER
+      FROM (SELECT PRODUCT_ID, list(DISTINCT PRODUCT_NAME) FILTER (WHERE PRODUCT_NAME IS NOT NULL) AS NAMES,
+                   min(ORDER_DATE) AS FIRST_ORDER, max(ORDER_DATE) AS LAST_ORDER
+            FROM fact WHERE PRODUCT_ID IS NOT NULL GROUP BY PRODUCT_ID) p)""")
+
+SALES_CUBE_SQL = _with("""
+SELECT grouping(YEAR) = 0 AS BY_YEAR, grouping(COUNTRY) = 0 AS BY_COUNTRY, grouping(CATEGORY) = 0 AS BY_CATEGORY,
+       YEAR, COUNTRY, CATEGORY, count(*) AS LINES, CAST(sum(SALES_AMOUNT) AS DECIMAL(38,0)) AS TOTAL_SALES,
+       CAST(sum(QUANTITY) AS DECIMAL(38,0)) AS TOTAL_QUANTITY, CAST(sum(PROFIT) AS DECIMAL(38,0)) AS TOTAL_PROFIT,
+       count(DISTINCT ORDER_ID) AS APPROX_ORDERS
+FROM (SELECT *, CAST(year(ORDER_DATE) AS INTEGER) AS YEAR FROM std)
+GROUP BY CUBE (YEAR, COUNTRY, CATEGORY) HAVING count(*) > 0""")
+
+USA_CUSTOMER_HISTORY_SQL = """
+WITH days AS (
+  SELECT customer_id, order_date, arg_max(struct_pack(s := segment, r := region, t := state, c := city, p := postal_code), row_id) AS v
+  FROM usa_orders WHERE customer_id IS NOT NULL AND order_date IS NOT NULL GROUP BY ALL),
+marked AS (
+  SELECT *, row_number() OVER w = 1 OR v IS DISTINCT FROM lag(v) OVER w AS starts
+  FROM days WINDOW w AS (PARTITION BY customer_id ORDER BY order_date))
+SELECT customer_id AS CUSTOMER_ID, order_date AS VALID_FROM,
+       CAST(lead(order_date) OVER (PARTITION BY customer_id ORDER BY order_date) - INTERVAL 1 DAY AS DATE) AS VALID_TO,
+       v.s AS SEGMENT, v.r AS REGION, v.t AS STATE, v.c AS CITY, v.p AS POSTAL_CODE
+FROM marked WHERE starts"""
+
 UK_RETURNS_TO_PURCHASES_SQL = _with("""
 SELECT RETURN_ID, RETURN_DATE, CUSTOMER_ID, PRODUCT_ID, RETURNED_QUANTITY, PURCHASE_ID, PURCHASE_DATE,
        CAST(date_diff('day', CAST(PURCHASE_DATE AS DATE), CAST(RETURN_DATE AS DATE)) AS INTEGER) AS DAYS_KEPT
@@ -677,6 +712,9 @@ VIEW_SQL = {
     "uk_customer_totals": UK_CUSTOMER_TOTALS_SQL,
     "uk_returns_by_product": UK_RETURNS_BY_PRODUCT_SQL,
     "uk_returns_to_purchases": UK_RETURNS_TO_PURCHASES_SQL,
+    "product_master": PRODUCT_MASTER_SQL,
+    "sales_cube": SALES_CUBE_SQL,
+    "usa_customer_history": USA_CUSTOMER_HISTORY_SQL,
     "hourly_sales_profile": HOURLY_SALES_PROFILE_SQL,
     "uk_product_price_range": UK_PRODUCT_PRICE_RANGE_SQL,
     "customer_cohort_retention": CUSTOMER_COHORT_RETENTION_SQL,
