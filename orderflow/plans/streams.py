@@ -1,4 +1,4 @@
-"""The UK streaming jobs run over a source folder, with state kept beside the layer tables.
+"""The streaming jobs run over a source folder, with state kept beside the layer tables.
 
 Each job keeps its checkpoint and outputs under the ``raw`` layer's database
 location, in a folder named for the job and the source, so a rerun over the
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderflow.plans.store import TableStore
 from orderflow.sources import feeds
 from orderflow.streaming import uk_stream
+from orderflow.streaming.india_stream import IndiaOrderStream
 
 
 def stream_paths(spark: SparkSession, job: str, source: str) -> uk_stream.StreamPaths:
@@ -23,9 +24,9 @@ def stream_paths(spark: SparkSession, job: str, source: str) -> uk_stream.Stream
     return uk_stream.StreamPaths(f"{location}/_streams/{job}_{key}")
 
 
-def _source(source_dir: str) -> str:
+def _source(source_dir: str, feed: str = feeds.UK_INVOICE_LINES) -> str:
     # A pattern matching the delivered file, so new files of the feed are picked up too.
-    return f"{source_dir.rstrip('/')}/{feeds.UK_INVOICE_LINES}*.parquet"
+    return f"{source_dir.rstrip('/')}/{feed}*.parquet"
 
 
 def uk_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -54,3 +55,12 @@ def uk_stream_hourly_windows_watermark(spark: SparkSession, source_dir: str) ->
     """Hourly UK sales windows, closed a week after the latest invoice time seen."""
     source = _source(source_dir)
     return uk_stream.hourly_windows(spark, source, stream_paths(spark, "uk_hourly_windows", source))
+
+
+def india_order_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """India lines joined to headers as both arrive, and the lines left without one once the feeds are read."""
+    orders, details = _source(source_dir, feeds.INDIA_ORDERS), _source(source_dir, feeds.INDIA_ORDER_DETAILS)
+    stream = IndiaOrderStream(spark, orders, details, stream_paths(spark, "india_order_stream", orders).root)
+    stream.run()
+    stream.close()
+    return stream.lines()
