@@ -7,7 +7,7 @@ from orderflow import schemas
 from orderflow.functions.parsing import parse_month_label, target_variance, year_month
 from orderflow.operators.ranking import rank_in_group
 from orderflow.operators.relational import (
-    filter_equals, grouped_totals, join_left_multikey, map_values, stamp_load_time,
+    derive_columns, filter_equals, grouped_totals, join_left_multikey, map_values, stamp_load_time,
 )
 
 # Country spellings recoded to reporting names (exact, case-sensitive matches).
@@ -63,7 +63,7 @@ def category_performance(std: DataFrame, run_ts=None) -> DataFrame:
 
 def with_year_month(df: DataFrame, column: str = "ORDER_DATE") -> DataFrame:
     year, month = year_month(column)
-    return df.withColumns({"YEAR": year, "MONTH": month})
+    return derive_columns(df, {"YEAR": year, "MONTH": month})
 
 
 def monthly_sales_trend(std: DataFrame, run_ts=None) -> DataFrame:

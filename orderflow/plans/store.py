@@ -6,6 +6,10 @@ lives in a versioned folder under the database location.  Replacing a table
 writes a complete new version first and only then points the catalog entry at
 it, so a failed or interrupted write leaves the previous table readable, and
 readers see either the old or the new contents, never a mix.
+
+A table whose columns change needs a new catalog entry.  It is made under a
+side name and takes the old entry's place in two steps; should a job stop between
+them, the store completes the second one when the table is next used.
 """
 
 import time
@@ -14,7 +18,11 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from orderflow.operators.relational import count_rows
+
 LAYERS = ("staging", "raw", "transformed", "curated")
+#: Ending of the name under which a table with new columns waits for its place.
+_SIDE = "__next"
 
 
 def _same_columns(a, b) -> bool:
@@ -41,9 +49,19 @@ class TableStore:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database(layer)}`")
 
     def exists(self, layer: str, name: str) -> bool:
-        return self.spark.catalog.tableExists(f"{self.database(layer)}.{name}")
+        there = lambda table: self.spark.catalog.tableExists(f"{self.database(layer)}.{table}")
+        if there(name):
+            return True
+        if not there(f"{name}{_SIDE}"):
+            return False
+        self._rename(layer, f"{name}{_SIDE}", name)
+        return True
+
+    def _rename(self, layer: str, name: str, to: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.qualified(layer, name)} RENAME TO {self.qualified(layer, to)}")
 
     def read(self, layer: str, name: str) -> DataFrame:
+        self.exists(layer, name)
         return self.spark.table(self.qualified(layer, name))
 
     def _version_path(self, layer: str, name: str) -> str:
@@ -62,10 +80,11 @@ class TableStore:
         elif _same_columns(df.schema, self.spark.table(table).schema):
             self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
         else:
-            side = self.qualified(layer, f"{name}__{uuid.uuid4().hex[:8]}")
+            side = self.qualified(layer, f"{name}{_SIDE}")
+            self.spark.sql(f"DROP TABLE IF EXISTS {side}")
             self._create(side, path, df.schema)
             self.spark.sql(f"DROP TABLE {table}")
-            self.spark.sql(f"ALTER TABLE {side} RENAME TO {table}")
+            self._rename(layer, f"{name}{_SIDE}", name)
         self.spark.catalog.refreshTable(table)
         return self.spark.table(table)
 
@@ -76,7 +95,7 @@ class TableStore:
 
     def row_counts(self, tables) -> DataFrame:
         """One ``(LAYER, TABLE_NAME, ROW_COUNT)`` row per stored ``(layer, name)``."""
-        frames = [self.read(layer, name).agg(F.count(F.lit(1)).alias("ROW_COUNT"))
+        frames = [count_rows(self.read(layer, name))
                   .select(F.lit(layer).alias("LAYER"), F.lit(name).alias("TABLE_NAME"),
                           F.col("ROW_COUNT").cast("bigint").alias("ROW_COUNT"))
                   for layer, name in tables]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from orderflow import schemas
-from orderflow.sources.files import load_csv
+from orderflow.sources.files import load_csv, load_csv_dated
 
 INDIA_ORDERS = "india_orders"
 INDIA_ORDER_DETAILS = "india_order_details"
@@ -33,14 +33,13 @@ FILES = {
     UK_INVOICE_LINES: "uk/uk_orders.csv",
 }
 _INDIA_COLUMNS = {
-    INDIA_ORDERS: schemas.INDIA_ORDERS_INPUT,
     INDIA_ORDER_DETAILS: schemas.INDIA_DETAILS_INPUT,
     INDIA_SALES_TARGETS: schemas.INDIA_TARGETS_INPUT,
 }
 
 
 def read_delivered_file(spark: SparkSession, delivery_dir: str, name: str) -> DataFrame:
-    """One feed from its delivered file, with the columns of its table.
+    """One feed from its delivered file, with the columns of its table; order dates are read as dates.
 
     CSV files have one header line.  India records are read strictly: one with
     too many or too few fields fails the job that reads it.  UK lines are kept
@@ -53,5 +52,8 @@ def read_delivered_file(spark: SparkSession, delivery_dir: str, name: str) -> Da
         # No separator, quote or escape can occur in the text, so each line is one field.
         return (spark.read.schema("line string").option("header", True).option("sep", "\x01")
                 .option("quote", "").option("escape", "\x02").csv(path))
+    if name == INDIA_ORDERS:
+        dated = [T.StructField(c, T.DateType() if c == "order_date" else T.StringType()) for c in schemas.INDIA_ORDERS_INPUT]
+        return load_csv_dated(spark, path, T.StructType(dated))
     fields = [T.StructField(column, T.StringType()) for column in _INDIA_COLUMNS[name]]
     return load_csv(spark, path, T.StructType(fields))

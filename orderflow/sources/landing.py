@@ -6,7 +6,7 @@ well-formed lines are split into the eight landing fields and malformed ones
 are set aside for quarantine instead of failing the load.
 """
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F, types as T
 
 from orderflow import schemas
 from orderflow.functions.csvline import field_value, is_well_formed, record_parts
@@ -18,10 +18,12 @@ UK_FIELDS = len(schemas.STAGING_UK_ORDERS.fields)
 
 
 def land_india_orders(feed: DataFrame) -> DataFrame:
-    """India order headers; the day-first date is parsed strictly, all text kept as is."""
+    """India order headers; a day-first date is parsed strictly unless the reader did so, all text kept as is."""
+    parsed = feed.schema["order_date"].dataType == T.DateType()
+    date = F.col("order_date") if parsed else parse_day_first_date("order_date", "India order date")
     return feed.select(
         F.col("order_id").alias("ORDER_ID"),
-        parse_day_first_date("order_date", "India order date").alias("ORDER_DATE"),
+        date.alias("ORDER_DATE"),
         F.col("customer_name").alias("CUSTOMER_NAME"),
         F.col("state").alias("STATE"),
         F.col("city").alias("CITY"),

@@ -32,3 +32,21 @@ def test_replace_with_empty_result(spark):
     assert store.replace(spark.range(2).selectExpr("CAST(id AS string) AS LINE"),
                          "staging", "rejects").count() == 2
     assert store.replace(empty, "staging", "rejects").count() == 0
+
+
+@pytest.mark.parametrize("step", ["_create", "_rename"])
+def test_stop_while_columns_change(spark, monkeypatch, step):
+    """Before the old table is dropped it stays; after that the new one is in its place when it is next read."""
+    store = TableStore(spark, prefix=f"storetest4{step}_")
+    store.replace(spark.range(2), "curated", "m")
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(TableStore, step, stop)
+    with pytest.raises(KeyboardInterrupt):
+        store.replace(spark.range(3).withColumn("y", F.lit("a")), "curated", "m")
+    monkeypatch.undo()
+    assert store.read("curated", "m").count() == (2 if step == "_create" else 3)
+    assert store.replace(spark.range(4).withColumn("z", F.lit(1)), "curated", "m").columns == ["id", "z"]
+    assert store.read("curated", "m").count() == 4
