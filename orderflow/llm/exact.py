@@ -83,8 +83,10 @@ def buckets_that_fit(texts: DataFrame, table_bytes: int, workspace: Workspace) -
     digests; only these short columns are read to find the buckets.
     """
     total = texts.agg(F.sum("__bytes")).first()[0] or 0
+    # Several buckets for each partition of the shuffle keep partitions of one size.
+    least = 16 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key = F.xxhash64("__digest")
-    dealt = texts.withColumn("__bucket", F.pmod(key, F.lit(2 * total // table_bytes + 1)))
+    dealt = texts.withColumn("__bucket", F.pmod(key, F.lit(max(least, 2 * total // table_bytes))))
     for level in count(1):
         sizes = (dealt.groupBy("__bucket", "__digest").agg(F.max("__bytes").alias("size"))
                  .groupBy("__bucket").agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("n")))
