@@ -8,16 +8,21 @@ prefixes behind it are computed anew.
 """
 
 import base64
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from itertools import takewhile
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
-from pyspark.sql import Column, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
 #: Pattern that cuts a text into the pieces that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_CACHED = 500_000
+#: Entries of a cache: with pieces below 100 characters, some 50 MB in a process.
+_CACHED = 200_000
+#: Texts whose tokens are held at once.
+_TEXTS_AT_ONCE = 256
 
 
 class Vocabulary:
@@ -27,12 +32,15 @@ class Vocabulary:
         pairs = (line.split() for line in rank_lines.splitlines() if line.strip())
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
-        #: Every end of a token, with the token's rank where that end is a token itself, else -1.
-        self._tails = {token[i:]: -1 for token in self.ranks for i in range(len(token))} | self.ranks
         self._width = 1 + max(self.tokens, default=0)
         self._valid: dict[int, bool] = {}
         self._pieces: dict[str, list[int]] = {}
 
+    @cached_property
+    def _tails(self) -> dict[bytes, int]:
+        """Every end of a token, with the token's rank where that end is a token itself, else -1."""
+        return {token[i:]: -1 for token in self.ranks for i in range(len(token))} | self.ranks
+
     def _merged(self, data: bytes) -> list[int]:
         """BPE of one or two tokens' bytes by its definition: merge the pair of least rank, again and again."""
         parts = [data[i:i + 1] for i in range(len(data))]
@@ -169,10 +177,35 @@ class Tokenizer:
 
         @F.pandas_udf("array<int>")
         def ids_of(texts: pd.Series) -> pd.Series:
-            return texts.map(_vocabulary(rank_lines.value).encode)
+            encode = _vocabulary(rank_lines.value).encode
+            return texts.map(lambda text: np.array(encode(text), np.int32))
 
         return ids_of(F.coalesce(text, F.lit("")))
 
+    def with_tokens(self, docs: DataFrame, decoded: bool = False) -> DataFrame:
+        """``docs`` with the ``token_ids`` of their text (NULL counts as empty), instead of any column of that name.
+
+        If asked for, ``decoded`` holds the bytes that the ids stand for.  A task
+        needs one Python process for both, which holds the tokens of a few texts at a time.
+        """
+        rank_lines = self._rank_lines
+        added = [T.StructField("token_ids", T.ArrayType(T.IntegerType()))] + [T.StructField("decoded", T.BinaryType())] * decoded
+        kept = [f for f in docs.schema.fields if f.name not in [a.name for a in added]]
+        schema = T.StructType(kept + added)
+
+        def tokenize(batches):
+            vocabulary = _vocabulary(rank_lines.value)
+            for batch in batches:
+                for start in range(0, len(batch), _TEXTS_AT_ONCE):
+                    part = batch.slice(start, _TEXTS_AT_ONCE)
+                    ids = [np.array(vocabulary.encode(text.as_py() or ""), np.int32) for text in part.column("text")]
+                    columns = [part.column(f.name) for f in kept] + [pa.array(ids, pa.list_(pa.int32()))]
+                    if decoded:
+                        columns.append(pa.array([vocabulary.decode(row.tolist()) for row in ids], pa.binary()))
+                    yield pa.RecordBatch.from_arrays(columns, names=schema.names)
+
+        return docs.mapInArrow(tokenize, schema)
+
     def decode(self, ids: Column) -> Column:
         """The bytes of a column of token ids; NULL counts as empty."""
         rank_lines = self._rank_lines

@@ -71,11 +71,10 @@ def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the bytes that they decode to."""
-    tokens = tokenizer(spark)
-    encoded = documents(spark, source_dir).select("doc_id", tokens.encode(F.col("text")).alias("ids"))
-    ids = F.array_join(F.col("ids").cast("array<string>"), " ")
-    return encoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
-                          F.sha2(tokens.decode(F.col("ids")), 256).alias("decoded_sha256"))
+    tokens = tokenizer(spark).with_tokens(documents(spark, source_dir).select("doc_id", "text"), decoded=True)
+    ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
+    return tokens.select("doc_id", F.size("token_ids").cast("bigint").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
+                         F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def near_duplicate_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:

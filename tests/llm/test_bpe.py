@@ -52,3 +52,13 @@ def test_columns(spark, library):
     for r in got:
         assert r.ids == library.encode_ordinary(r.text or "") and bytes(r.back) == (r.text or "").encode()
     assert rows.limit(0).select(tokens.encode(rows.text)).collect() == []
+
+
+def test_documents_with_tokens(spark, library):
+    random.seed(8)
+    rows = [(i, random.choice([None, "", some_text(60)]), "own") for i in range(600)] + [(600, "word " * 20_000, "own")]
+    docs = spark.createDataFrame(rows, "i int, text string, decoded string")
+    found = {r.i: r for r in Tokenizer(spark, RANKS).with_tokens(docs, decoded=True).collect()}
+    for i, text, _ in rows:
+        assert found[i].token_ids == library.encode_ordinary(text or "") and found[i].decoded == (text or "").encode()
+    assert Tokenizer(spark, RANKS).with_tokens(docs).columns == ["i", "text", "decoded", "token_ids"]
