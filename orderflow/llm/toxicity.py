@@ -27,14 +27,16 @@ class OrdinalModel:
     """P(grade > k) = 1 / (1 + exp(thresholds[k] - score)), with one score for all thresholds.
 
     The score sums the weights of the features of a text's distinct words.
+    Grades count from ``lowest``.
     """
 
     weights: dict[str, float]
     thresholds: list[float]
+    lowest: int = 0
     _known: dict[str, float] = field(default_factory=dict, repr=False)
 
     def expected_grade(self, text: str) -> float:
-        """The sum of the chances to exceed each grade; 0 is the lowest grade."""
+        """The lowest grade and the sum of the chances to exceed each grade."""
         known, score = self._known, 0.0
         for word in _words(text):
             weight = known.get(word)
@@ -43,7 +45,7 @@ class OrdinalModel:
                     known.clear()
                 weight = known[word] = sum(self.weights.get(f, 0.0) for f in word_features(word))
             score += weight
-        return float(sum(_logistic(np.array([score - t for t in self.thresholds]))))
+        return self.lowest + float(sum(_logistic(np.array([score - t for t in self.thresholds]))))
 
 
 def _logistic(x):
@@ -84,14 +86,12 @@ def fit_thresholds(rows: np.ndarray, columns: np.ndarray, grades: np.ndarray, n_
     return params[:n_columns], np.concatenate([[first], first + np.cumsum(np.exp(gaps))])
 
 
-def fit_severity(docs: DataFrame, grades: DataFrame, fit_rows: int = 20_000, max_features: int = 3_000,
-                 min_association: float = 5.0) -> OrdinalModel:
+def fit_severity(docs: DataFrame, grades: DataFrame, fit_rows: int = 20_000, min_association: float = 5.0) -> OrdinalModel:
     """Learn severity from ``grades`` (``doc_id``, ``grade`` 0, 1, 2 ...) of ``docs``.
 
     At most ``fit_rows`` graded documents are used, those with the least hash of
-    their id, and at most ``max_features`` features: those whose occurrences
-    lie most above what the mean grade explains, in standard deviations, and by at
-    least ``min_association``.  Both bounds hold for what reaches the driver.
+    their id, and of their features those whose occurrences lie at least
+    ``min_association`` standard deviations above what the mean grade explains.
     Rows with a NULL id or grade don't count.  With fewer than two different
     grades there is nothing to learn, and the model finds grade 0 everywhere.
     """
@@ -109,7 +109,7 @@ def fit_severity(docs: DataFrame, grades: DataFrame, fit_rows: int = 20_000, max
     features = [r.feature for r in
                 counted.select(F.explode(F.concat(F.array(F.concat("word", F.lit(" "))), beginnings)).alias("feature"), "n", "sum")
                 .groupBy("feature").agg(association.alias("association")).where(F.col("association") >= min_association)
-                .orderBy(F.desc("association"), "feature").limit(max_features).collect()]
+                .orderBy("feature").collect()]
     place = {f: i for i, f in enumerate(features)}
 
     @F.pandas_udf("array<int>")
@@ -122,7 +122,7 @@ def fit_severity(docs: DataFrame, grades: DataFrame, fit_rows: int = 20_000, max
     columns = np.concatenate([np.asarray(f, int) for f in fitted["features"]])
     weights, thresholds = fit_thresholds(np.repeat(np.arange(len(fitted)), lengths), columns, ordered, len(features))
     steps = np.diff(levels)
-    return OrdinalModel(dict(zip(features, weights.tolist())), np.repeat(thresholds, steps).tolist())
+    return OrdinalModel(dict(zip(features, weights.tolist())), np.repeat(thresholds, steps).tolist(), int(levels[0]))
 
 
 def severity(text: Column, model: OrdinalModel) -> Column:

@@ -43,6 +43,9 @@ def _value(headers: list[tuple[str, str]], name: str) -> str | None:
     return next((v for n, v in headers if n.lower() == name.lower()), None)
 
 
+_ENCODINGS = {"gzip": gzip.decompress, "x-gzip": gzip.decompress, "deflate": zlib.decompress, "identity": bytes}
+
+
 def _body(http: list[tuple[str, str]], body: bytes) -> bytes:
     """The body without chunks and compression."""
     if (_value(http, "Transfer-Encoding") or "").lower() == "chunked":
@@ -51,8 +54,17 @@ def _body(http: list[tuple[str, str]], body: bytes) -> bytes:
             parts.append(line[2][:size])
             rest = line[2][size + 2:]
         body = b"".join(parts)
-    encoding = (_value(http, "Content-Encoding") or "").lower()
-    return gzip.decompress(body) if encoding == "gzip" else zlib.decompress(body) if encoding == "deflate" else body
+    for encoding in reversed((_value(http, "Content-Encoding") or "identity").lower().split(",")):
+        if encoding.strip() not in _ENCODINGS:
+            raise LookupError(f"unknown content encoding {encoding.strip()}")
+        body = _ENCODINGS[encoding.strip()](body)
+    return body
+
+
+def _is_text(http: list[tuple[str, str]]) -> bool:
+    """Whether the body is text by its media type; one without a type is taken for a page."""
+    media = (_value(http, "Content-Type") or "text/html").partition(";")[0].strip().lower()
+    return media.startswith("text/") or media.endswith(("xml", "json", "javascript"))
 
 
 def _decoded(http: list[tuple[str, str]], body: bytes) -> tuple[str, str]:
@@ -82,7 +94,8 @@ def _record(kind: str, record_id: str, fields: list[tuple[str, str | None]], con
 def derivatives(response: bytes) -> list[dict]:
     """The metadata and the conversion record of one response record.
 
-    Both refer to the response and name each other.  The metadata hold the
+    Images and other bodies that aren't text have metadata only; so have those
+    in an unknown encoding, which ``problem`` names.  Both records refer to the response and name each other.  The metadata hold the
     response's digests, HTTP status and headers as they were, and title, language,
     charset and links of the page.  Identifiers follow from the response's, so that
     a rerun makes the same records.
@@ -99,11 +112,17 @@ def derivatives(response: bytes) -> list[dict]:
         raise ValueError(f"{len(rest)} bytes of {length}")
     http_head, _, body = rest[:length].partition(b"\r\n\r\n")
     status, http = _headers(http_head)
-    page, charset = _decoded(http, _body(http, body))
+    page, charset, problem, kinds = "", None, None, ["metadata"]
+    if _is_text(http):
+        try:
+            page, charset = _decoded(http, _body(http, body))
+            kinds = ["metadata", "conversion"]
+        except LookupError as unknown:
+            problem = str(unknown)
     uri, date = _value(warc, "WARC-Target-URI"), _value(warc, "WARC-Date")
     ids = {kind: f"<urn:uuid:{uuid5(NAMESPACE_URL, f'{response_id} {kind}')}>" for kind in ("metadata", "conversion")}
     title, lang = _TITLE.search(page), _LANG.search(page)
-    facts = [("conversion", ids["conversion"]), ("source-block-digest", _value(warc, "WARC-Block-Digest")),
+    facts = [("conversion", ids["conversion"] if "conversion" in kinds else None), ("source-block-digest", _value(warc, "WARC-Block-Digest")),
              ("source-payload-digest", _value(warc, "WARC-Payload-Digest")), ("http-status", status),
              *[(f"http-header-{name.lower()}", value) for name, value in http],
              ("title", " ".join(html.unescape(title[1]).split()) if title else None), ("language", lang[1] if lang else None),
@@ -112,19 +131,19 @@ def derivatives(response: bytes) -> list[dict]:
                 "conversion": page_text(page) if "<" in page else page}
     types = {"metadata": "application/warc-fields", "conversion": "text/plain; charset=utf-8"}
     made = []
-    for kind, other in (("metadata", "conversion"), ("conversion", "metadata")):
+    for kind in kinds:
         block = contents[kind].encode("utf-8", "replace")
         fields = [("WARC-Refers-To", response_id), ("WARC-Target-URI", uri), ("WARC-Date", date),
-                  ("WARC-Concurrent-To", ids[other] if kind == "metadata" else None)]
+                  ("WARC-Concurrent-To", ids["conversion"] if kind != kinds[-1] else None)]
         block_digest = digest(block)
         made.append({"response_id": response_id, "type": kind, "record_id": ids[kind], "refers_to": response_id,
                      "target_uri": uri, "date": date, "block_digest": block_digest, "content": contents[kind],
-                     "record": _record(kind, ids[kind], fields, types[kind], block, block_digest), "problem": None})
+                     "record": _record(kind, ids[kind], fields, types[kind], block, block_digest), "problem": problem})
     return made
 
 
 def derive_records(responses: DataFrame, record: str = "record", key: str | None = None) -> DataFrame:
-    """Two rows for every WARC response in the binary column ``record``: its metadata and its plain text.
+    """Two rows for every WARC response in the binary column ``record``: its metadata and, if it is text, that text.
 
     ``record`` of the result holds the whole new record, ready to be written one
     after another; the other columns hold its parts.  A row that is NULL or no whole

@@ -48,3 +48,12 @@ def test_odd_rows(spark):
         got = [r[0] for r in docs.select(severity(docs.text, model)).collect()]
         assert len(got) == 4 and all(0 <= x <= 1 for x in got)
     assert docs.limit(0).select(severity(docs.text, model)).collect() == []
+
+
+def test_severity_counts_from_the_lowest_grade(spark):
+    rows = [(i, t, "own") for i, (t, _) in enumerate(graded_texts(400, 3))]
+    grades = spark.createDataFrame([(i, 3 if "zork" in t else 2, None) for i, t, _ in rows], GRADES)
+    docs = spark.createDataFrame(rows, DOCS)
+    got = docs.withColumn("severity", severity(docs.text, fit_severity(docs, grades))).collect()
+    assert all(2 <= r.severity <= 3 for r in got)
+    assert np.mean([(r.severity > 2.5) == ("zork" in r.text) for r in got]) > 0.95

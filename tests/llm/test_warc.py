@@ -1,4 +1,5 @@
 import gzip
+import zlib
 
 from orderflow.llm.warc import derivatives, derive_records, digest, page_text
 
@@ -46,3 +47,12 @@ def test_odd_rows(spark):
     assert sorted((r.key or 0) for r in got if r.problem is None) == [1] * 4 + [6] * 2
     assert sorted((r.key or 0) for r in got if r.problem is not None) == [0, 2, 3, 4, 5]
     assert derive_records(frame.limit(0)).collect() == []
+
+
+def test_bodies_that_are_no_text_have_metadata_only():
+    image, = derivatives(response(b"\x89PNG\r\n\x1a\n<", "Content-Type: image/png"))
+    assert image["type"] == "metadata" and image["problem"] is None and "conversion:" not in image["content"]
+    packed, = derivatives(response(b"\x0b\x02\x80", "Content-Type: text/html\r\nContent-Encoding: br"))
+    assert packed["type"] == "metadata" and packed["problem"] == "unknown content encoding br"
+    twice = derivatives(response(gzip.compress(zlib.compress(b"<p>Both</p>")), "Content-Encoding: deflate, gzip"))
+    assert [r["content"] for r in twice if r["type"] == "conversion"] == ["Both"]
