@@ -2,8 +2,9 @@
 
 from pyspark.sql import Column, functions as F
 
-#: Characters of a leaf. Leaves begin anew with every paragraph, so an edit changes leaves of its paragraph only.
-BLOCK_CHARS = 64
+#: A leaf ends behind the first word from its eighth character on that ends in a vowel, after 64 characters, or with its
+#: paragraph. As the text decides where leaves end, one inserted letter changes a few leaves, not all that follow.
+LEAF = r"(?s).{8,64}?(?<=[aeiouyAEIOUYáéíóúàèäöü][ \t])|.{1,64}"
 
 
 def _each(items: Column, name: str) -> Column:
@@ -21,7 +22,7 @@ def merkle_tree(text: Column) -> Column:
     """
     sections = F.split(F.coalesce(text, F.lit("")), r"(?<=\n\n)(?=[^\n])")
     blocks = F.transform(sections, lambda s: F.transform(F.split(s, r"(?<=\n)"), lambda p: F.transform(
-        F.regexp_extract_all(p, F.lit(f"(?s).{{1,{BLOCK_CHARS}}}"), F.lit(0)), lambda b: F.xxhash64(b))))
+        F.regexp_extract_all(p, F.lit(LEAF), F.lit(0)), lambda b: F.xxhash64(b))))
     paragraphs = F.transform(blocks, lambda s: F.transform(s, lambda p: F.struct(
         F.xxhash64(p).alias("hash"), p.alias("blocks"))))
     tree = F.transform(F.array(_each(paragraphs, "paragraphs")), lambda nodes: F.struct(

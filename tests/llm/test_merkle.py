@@ -28,3 +28,9 @@ def test_likeness_follows_the_share_that_stays(spark):
     other = " ".join(f"term{i}" for i in range(2000))
     got = compared(spark, [(text, text[:len(text) * k // 4] + other[len(text) * k // 4:]) for k in range(4)])
     assert all(abs(r.likeness - r.i / 4) < 0.03 for r in got)
+
+
+def test_an_inserted_letter_changes_few_leaves(spark):
+    text = " ".join(f"some{'abcde'[i % 5]} more{i} words" for i in range(300))
+    got = compared(spark, [(text, "x" + text), (text, text[:3000] + "x" + text[3000:]), ("A line of a few words", "A line of a few verbs")])
+    assert got[0].likeness > 0.95 and got[1].likeness > 0.95 and 0.3 < got[2].likeness < 1
