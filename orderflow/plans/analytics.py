@@ -8,7 +8,7 @@ from orderflow.operators import (
     approx, baskets, customers, forecast, marts, models, periods, products, quality, recommend, reports,
 )
 from orderflow.operators.raw import raw_uk_sales_order
-from orderflow.plans import layers, sales
+from orderflow.plans import layers
 from orderflow.plans.store import TableStore
 from orderflow.session import checkpointed
 from orderflow.sources import feeds, landing
@@ -85,9 +85,13 @@ def product_sales_pareto(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def mart_totals_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rebuild the marts from the feeds, then check that the stored tables agree on every country's totals."""
-    sales.curated_layer_refresh(spark, source_dir)
-    return stored_mart_consistency(TableStore(spark))
+    """Build the four marts with totals by country from the order feeds, and check that they agree.
+
+    No stored table changes; ``stored_mart_consistency`` checks those.
+    """
+    grain = checkpointed(marts.sales_grain(layers.standardized(spark, source_dir)))
+    return reports.mart_totals_consistency(marts.sales_by_country(grain), marts.category_performance(grain),
+                                           marts.monthly_sales_trend(grain), marts.top_products_by_revenue(grain))
 
 
 def stored_mart_consistency(store: TableStore) -> DataFrame:

@@ -29,7 +29,9 @@ def test_curated_refresh_follows_its_folder(spark, sf0001, sf001):
 
 def test_consistency_check_finds_an_altered_mart(spark, sf0001):
     assert all(r.SALES_AGREES and r.QUANTITY_AGREES for r in analytics.mart_totals_consistency(spark, sf0001).collect())
+    sales.curated_layer_refresh(spark, sf0001)
     store = TableStore(spark)
+    assert all(r.SALES_AGREES and r.QUANTITY_AGREES for r in analytics.stored_mart_consistency(store).collect())
     trend = store.read("curated", "monthly_sales_trend")
     store.replace(trend.withColumn("TOTAL_SALES", (F.col("TOTAL_SALES") + 1).cast(schemas.WHOLE)), "curated", "monthly_sales_trend")
     assert not any(r.SALES_AGREES for r in analytics.stored_mart_consistency(store).where("BY_COUNTRY is not null").collect())
