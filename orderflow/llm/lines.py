@@ -2,6 +2,7 @@
 
 import math
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, functions as F
 
@@ -15,6 +16,8 @@ _FIRST_LETTER = 0x10000
 _PARITIES = [f"parity{i}" for i in range(4)]
 #: One line in so many is looked at for how common words are.
 _COUNTED_SHARE = 16
+#: Buckets are searched in so many parts, one after another, so that the disks hold the shuffles of one part at a time.
+_PASSES = 3
 
 
 def without_repeated_lines(docs: DataFrame, min_similarity: float = 0.8) -> DataFrame:
@@ -45,7 +48,7 @@ def without_repeated_lines(docs: DataFrame, min_similarity: float = 0.8) -> Data
                 .agg(F.min(F.struct("__doc", "pos")).alias("first"), F.min("words").alias("words")))
     with Workspace(docs.sparkSession) as scratch:
         distinct = scratch.store(distinct.join(_parities(distinct), "line").select(
-            "line", "first", "n", "words", *_PARITIES, _word_letters(F.col("words")).alias("letters")))
+            "line", "first", "n", "words", *_PARITIES))
         links = _links(distinct, round(1 - min_similarity, 9), scratch)
         groups = workspace.store(connected_components(links, scratch))
         firsts = workspace.store(distinct.select("line", "first"))
@@ -99,7 +102,7 @@ def _buckets(lines: DataFrame, share: float) -> DataFrame:
     ``2 * share`` and one of either.  Pairs with an uncommon word come first, which
     keeps buckets small; how common words are needs no exact count for that.
     """
-    codes = F.transform(F.split("letters", ""), lambda letter: F.ascii(letter) - _FIRST_LETTER)
+    codes = F.transform(F.split("words", " "), lambda word: _code(word).cast("int"))
     cell = lambda code: code.bitwiseAND((1 << _TABLE_BITS) - 1)
     counted = (lines.where(F.pmod("line", F.lit(_COUNTED_SHARE)) == 0).select(F.explode(codes).alias("code"))
                .groupBy(cell(F.col("code")).alias("cell")).count().collect())
@@ -124,27 +127,42 @@ def _links(lines: DataFrame, share: float, workspace: Workspace) -> DataFrame:
     lines of the bucket to which they have no connection yet.  So a bucket of many
     versions of one line costs a comparison each, not one for every pair.
     """
-    members = workspace.store(_buckets(lines, share))
-    least = members.groupBy("bucket").agg(F.min("line").alias("least"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    shared = workspace.store(members.join(least.drop("n"), "bucket"))
-
     traits = lines.select("line", F.struct("n", *_PARITIES).alias("traits"))
-    to_least = shared.where("line <> least").select(F.col("line").alias("a"), F.col("least").alias("b")).distinct()
-    near = (to_least.join(traits.toDF("a", "a_traits"), "a").join(traits.toDF("b", "b_traits"), "b")
-            .where(_may_be_alike("a_traits", "b_traits", share)).select("a", "b"))
-    first = workspace.store(_alike(near, lines, share, workspace))
+    parts, near = [], []
+    with Workspace(lines.sparkSession) as scratch:
+        members = scratch.store(_buckets(lines, share))
+        for i in range(_PASSES):
+            parts.append(workspace.store(_shared(members.where(F.pmod("bucket", F.lit(_PASSES)) == i))))
+            to_least = parts[i].where("line <> least").select(F.col("line").alias("a"), F.col("least").alias("b")).distinct()
+            near.append(workspace.store(
+                to_least.join(traits.toDF("a", "a_traits"), "a").join(traits.toDF("b", "b_traits"), "b")
+                .where(_may_be_alike("a_traits", "b_traits", share)).select("a", "b")))
+    first = workspace.store(_alike(reduce(DataFrame.union, near).distinct(), lines, share, workspace))
     found = workspace.store(connected_components(first, workspace))
-    placed = (shared.join(traits, "line").join(found.toDF("line", "component"), "line", "left")
-              .withColumn("component", F.coalesce("component", "line"))
-              .join(found.toDF("least", "least_component"), "least", "left")
-              .withColumn("least_component", F.coalesce("least_component", "least")))
-    placed = workspace.store(placed)
-    apart = placed.where("component <> least_component").select(
-        "bucket", F.col("line").alias("a"), F.col("traits").alias("a_traits"), F.col("component").alias("a_component"))
-    rest = (apart.join(placed, (apart.bucket == placed.bucket) & (F.col("a_component") != F.col("component"))
+    rest = [_apart(part, traits, found, share, workspace) for part in parts]
+    return first.union(_alike(reduce(DataFrame.union, rest).distinct(), lines, share, workspace))
+
+
+def _shared(members: DataFrame) -> DataFrame:
+    """The rows of ``members`` whose bucket has several lines, with the ``least`` of these."""
+    least = members.groupBy("bucket").agg(F.min("line").alias("least"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    return members.join(least.drop("n"), "bucket")
+
+
+def _apart(shared: DataFrame, traits: DataFrame, found: DataFrame, share: float, workspace: Workspace) -> DataFrame:
+    """Pairs of a bucket's lines that may be alike and are in different components of ``found``."""
+    with Workspace(shared.sparkSession) as scratch:
+        placed = scratch.store(
+            shared.join(traits, "line").join(found.toDF("line", "component"), "line", "left")
+            .withColumn("component", F.coalesce("component", "line"))
+            .join(found.toDF("least", "least_component"), "least", "left")
+            .withColumn("least_component", F.coalesce("least_component", "least")))
+        apart = placed.where("component <> least_component").select(
+            "bucket", F.col("line").alias("a"), F.col("traits").alias("a_traits"), F.col("component").alias("a_component"))
+        return workspace.store(
+            apart.join(placed, (apart.bucket == placed.bucket) & (F.col("a_component") != F.col("component"))
                        & (F.col("line") != F.col("least")) & _may_be_alike("a_traits", "traits", share))
             .select(F.greatest("a", "line").alias("a"), F.least("a", "line").alias("b")).distinct())
-    return first.union(_alike(rest, lines, share, workspace))
 
 
 def _may_be_alike(a: str, b: str, share: float) -> Column:
@@ -157,37 +175,27 @@ def _may_be_alike(a: str, b: str, share: float) -> Column:
 def _alike(pairs: DataFrame, lines: DataFrame, share: float, workspace: Workspace) -> DataFrame:
     """The ``pairs`` whose texts differ in at most ``share`` of their words.
 
-    Letters stand for words first.  Different words may share a letter, which
-    only makes lines look more alike, so pairs that pass are compared by word.
+    Letters from hashes stand for words first.  Different words may share a letter,
+    which only makes lines look more alike, so pairs that pass are compared by word.
     Pairs are stored first: Spark then knows their number and can send them to
     the texts, and otherwise moves the texts once for both sides.
     """
+    x, y = F.min("words"), F.max("words")
     both = (workspace.store(pairs).withColumn("line", F.explode(F.array("a", "b")))
-            .join(lines.select("line", "letters"), "line")
-            .groupBy("a", "b").agg(F.min("letters").alias("x"), F.max("letters").alias("y")))
-    close = workspace.store(both.where(_within(F.col("x"), F.col("y"), share)).select("a", "b"))
-    read = (close.withColumn("line", F.explode(F.array("a", "b"))).join(lines.select("line", "words"), "line")
-            .groupBy("a", "b").agg(F.min("words").alias("x"), F.max("words").alias("y")))
-    return read.where(_within(*_own_letters(F.col("x"), F.col("y")), share)).select("a", "b")
-
-
-def _within(x: Column, y: Column, share: float) -> Column:
-    """Whether ``x`` and ``y`` differ in at most ``share`` of their letters."""
-    allowed = F.floor(F.greatest(F.length(x), F.length(y)) * F.lit(Decimal(f"{share:.9f}"))).cast("int")
-    return F.call_function("levenshtein", x, y, allowed) >= 0
-
-
-def _own_letters(x: Column, y: Column) -> tuple[Column, Column]:
-    """Letters for the words of two lines, the same ones only for the same words.
-
-    Letters from hashes will do unless different words of the two lines share
-    one; then the words' places among all words of both lines are the letters.
-    """
-    words = F.array_distinct(F.concat(F.split(x, " "), F.split(y, " ")))
-    hashed = F.size(F.array_distinct(F.transform(words, _code))) == F.size(words)
-    place = lambda word: F.array_position(words, word)
-    letters = lambda line: F.when(hashed, _word_letters(line)).otherwise(_letters(F.transform(F.split(line, " "), place)))
-    return letters(x), letters(y)
+            .join(lines.select("line", "words"), "line").groupBy("a", "b")
+            .agg(x.alias("x"), y.alias("y"), _word_letters(x).alias("x_letters"), _word_letters(y).alias("y_letters")))
+    allowed = F.floor(F.greatest(F.length("x_letters"), F.length("y_letters")) * F.lit(Decimal(f"{share:.9f}"))).cast("int")
+    within = lambda x, y: F.call_function("levenshtein", x, y, allowed) >= 0
+    words = F.array_distinct(F.concat(F.split("x", " "), F.split("y", " ")))
+    own_letters = F.size(words) == F.size(F.array_distinct(F.split(F.concat("x_letters", "y_letters"), "")))
+    return (both.where(within(F.col("x_letters"), F.col("y_letters")))
+            .where(own_letters | within(_placed("x", words), _placed("y", words))).select("a", "b"))
+
+
+def _placed(line: str, words: Column) -> Column:
+    """A letter for each word of ``line``: its place in ``words``, which are computed once for all of them."""
+    places = F.transform(F.array(words), lambda known: F.transform(F.split(line, " "), lambda word: F.array_position(known, word)))
+    return _letters(F.get(places, F.lit(0)))
 
 
 def _code(word: Column) -> Column:
