@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, Window, functions as F
 from orderflow.operators.ranking import rank_in_group
 from orderflow.session import checkpointed
 
+#: Purchases in one block of the factorisation.
+BLOCK_PURCHASES = 500_000
+
 
 def purchases(lines: DataFrame) -> DataFrame:
     """``(CUSTOMER_ID, PRODUCT_ID, TIMES)``: on how many invoices a customer bought a product, returns left out."""
@@ -38,13 +41,15 @@ def recommend_products(bought: DataFrame, count: int = 10, factors: int = 8, rou
     the best products for each customer.  To have ``count`` left after a customer's own
     products are taken out, as many more are asked for; customers are grouped
     by that number, so that a few with very many products don't lengthen
-    everyone's list.
+    everyone's list.  Every block of customers meets every block of products in a
+    task of its own, so there are as many blocks as the purchases need, whatever the
+    number of shuffle partitions.
     """
     customers = checkpointed(_numbered(bought, "CUSTOMER_ID", "customer"))
     products = checkpointed(_numbered(bought, "PRODUCT_ID", "product"))
     rated = checkpointed(bought.join(customers, "CUSTOMER_ID").join(products, "PRODUCT_ID").select(
         "customer", "product", F.log1p("TIMES").cast("float").alias("rating")))
-    blocks = int(bought.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = 1 + rated.count() // BLOCK_PURCHASES
     model = ALS(userCol="customer", itemCol="product", ratingCol="rating", implicitPrefs=True, rank=factors, maxIter=rounds,
                 alpha=weight, regParam=smoothing, seed=seed, numUserBlocks=blocks, numItemBlocks=blocks).fit(rated)
 

@@ -38,3 +38,19 @@ def test_purchases_leave_out_returns_and_unknown_customers(spark):
                                    ("4", None, "x", False), ("5", "b", None, False)],
                                   "ORDER_ID string, CUSTOMER_ID string, PRODUCT_ID string, IS_RETURN boolean")
     assert [tuple(r) for r in purchases(lines).collect()] == [("a", "x", 2)]
+
+
+def test_few_purchases_need_few_tasks(spark):
+    """The number of tasks must not grow with the square of the shuffle partitions."""
+    bought = spark.createDataFrame([(f"c{i % 50}", f"p{i % 37}", 1) for i in range(400)], SCHEMA)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        spark.sparkContext.setJobGroup("recommend", "few purchases")
+        recommend_products(bought, rounds=1).collect()
+        tracker = spark.sparkContext.statusTracker()
+        stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup("recommend") for s in tracker.getJobInfo(job).stageIds]
+        assert max(stage.numTasks for stage in stages if stage) <= 200
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        spark.conf.set("spark.sql.shuffle.partitions", before)
