@@ -1,6 +1,8 @@
 import random
 
-from orderflow.llm.lines import without_repeated_lines
+from pyspark.sql import functions as F
+
+from orderflow.llm.lines import _SKETCH, _possible, _sketches, without_repeated_lines
 
 SCHEMA = "doc_id bigint, text string, n_chars bigint, line string"
 
@@ -105,3 +107,21 @@ def test_equals_brute_force(spark):
                 low, high = sorted((group[i], group[j]))
                 group = [low if g == high else g for g in group]
     assert sorted(run(spark, [" ".join(line) for line in lines])) == sorted(set(group))
+
+
+def possible(spark, texts, pairs):
+    lines = spark.createDataFrame([(i, (i, 0), t) for i, t in enumerate(texts)], "line bigint, first struct<doc:bigint, pos:int>, words string")
+    traits = _sketches(lines).select("line", F.struct("n", *_SKETCH).alias("traits"))
+    return {tuple(r) for r in _possible(spark.createDataFrame(pairs, "a bigint, b bigint"), traits, 0.2).collect()}
+
+
+def test_lines_of_repeated_words_are_told_apart_early(spark):
+    texts = [" ".join(f"{kind}{i}" for i in range(6) for _ in range(16)) for kind in "abcd"]
+    assert possible(spark, texts, [(i, j) for i in range(4) for j in range(i)]) == set()
+
+
+def test_words_more_or_less_never_tell_like_lines_apart(spark):
+    """Numbers of repeats around which the bits of a word are full or empty."""
+    texts = [" ".join(["again"] * times + ["other"] * 3) for times in (50, 60, 63, 64, 65, 72, 100, 120, 127, 128, 129, 140)]
+    pairs = [(i, j) for i, a in enumerate(texts) for j, b in enumerate(texts[:i]) if len(a.split()) - len(b.split()) <= len(a.split()) // 5]
+    assert possible(spark, texts, pairs) == set(pairs)
