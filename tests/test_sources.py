@@ -1,14 +1,16 @@
 """File loaders and landing failures, on small files written by the test (all rows made up)."""
 
+import re
 import uuid
 
 import pytest
 from pyspark.sql import functions as F
 
 from orderflow import schemas
+from orderflow.operators import raw
 from orderflow.plans import layers
 from orderflow.plans.store import TableStore
-from orderflow.sources import feeds
+from orderflow.sources import feeds, landing
 from orderflow.sources.files import load_csv, load_csv_dated, load_csv_tolerant, load_parquet_by_name
 
 
@@ -77,3 +79,12 @@ def test_failed_landing_keeps_previous_contents(spark, tmp_path, sf0001):
     with pytest.raises(Exception, match="not a valid"):
         layers.land_feed(spark, str(bad_dir), feeds.INDIA_ORDERS, store)
     assert store.read("staging", "india_orders").count() == n
+
+
+def test_invoice_lines_are_typed_by_compilable_methods(spark, capsys):
+    """The JVM never compiles a method of over 8000 bytes, but interprets it for every line."""
+    # This invoice line is made up for the test.
+    lines = spark.createDataFrame([(1, "501,K1,Mug,6,12/1/2010 8:26,2.55,71,France")], "line_id long, line string")
+    raw.raw_uk_sales_order(landing.land_uk_orders(lines)).explain("codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
