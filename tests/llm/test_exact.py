@@ -3,7 +3,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from orderflow.llm.exact import buckets_that_fit, exact_copies
+from orderflow.llm.exact import _fold, buckets_that_fit, exact_copies
 from orderflow.llm.storage import Workspace
 
 SCHEMA = "doc_id bigint, text string, kept string, __note string"
@@ -53,3 +53,10 @@ def test_repeated_and_unnamed_rows_keep_one(spark):
     assert sorted((r.doc_id or 0, r.keep_id or 0, r.group_size) for r in got.where("kept").collect()) == [(0, 0, 2), (4, 4, 4)]
     assert got.count() == 6
     assert exact_copies(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_copies_are_folded_without_a_second_column_of_texts(spark):
+    docs = spark.createDataFrame([(1, "Été A"), (2, None), (3, "Été a"), (4, "")], "doc_id bigint, text string").coalesce(1)
+    rows = _fold(docs, 1000).orderBy("doc_id").collect()
+    assert [r.text for r in rows] == ["Été A", None, "Été a", ""]
+    assert [r["__row"] - r["__first"] for r in rows] == [0, 0, 2, 2] and [r["__bytes"] for r in rows] == [7, 0, 7, 0]
