@@ -138,7 +138,9 @@ class FactMerger:
             cond = term if cond is None else cond & term
         existing = stored.select(*keys).join(probe, cond, "left_semi")
         fresh = candidates.join(existing, null_safe(candidates, existing), "left_anti")
-        (stamp_load_time(fresh).write.mode("overwrite").partitionBy("ORDER_MONTH")
+        # The lines of a month are brought together first: else each task would write a file for every month.
+        # Rebalancing still splits a month with very many lines over several tasks.
+        (stamp_load_time(fresh).hint("rebalance", "ORDER_MONTH").write.mode("overwrite").partitionBy("ORDER_MONTH")
          .parquet(self._path("fact", b)))
         candidates.unpersist()
         (self.spark.createDataFrame([(b,)], "batch bigint")

@@ -63,3 +63,14 @@ def test_stop_in_the_first_ledger_write(spark, sf0001):
     files.mkdirs(ledger)
     assert merger.fact().count() == 0
     assert merger.merge(batch) and merger.fact().count() == layers.fact(spark, sf0001).count()
+
+
+def test_a_month_is_not_spread_over_files_of_all_tasks(spark, sf0001):
+    root = spark.sparkContext.getCheckpointDir() + f"/merge_{uuid.uuid4().hex}"
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        FactMerger(spark, root).merge(_split(spark, sf0001, 1)[0])
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    written = spark.read.parquet(f"{root}/fact/batch=0")
+    assert len(written.inputFiles()) == written.select("ORDER_MONTH").distinct().count() > 1
