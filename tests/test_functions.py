@@ -4,8 +4,9 @@ import pytest
 
 from orderflow.functions import (
     csv_fields, is_well_formed, parse_day_first_date, parse_invoice_time, parse_month_label,
-    parse_number, parse_timestamp, strip_separators, try_parse_number,
+    parse_number, parse_timestamp, strip_separators, try_parse_number, with_record_fields,
 )
+from orderflow.sources.landing import land_uk_orders
 
 
 def test_lenient_number_rounds_half_away_from_zero(spark):
@@ -93,3 +94,14 @@ def test_parse_timestamp_other_pattern(spark):
     with pytest.raises(Exception, match="not a valid"):
         spark.createDataFrame([("12/01/2010",)], "s string").select(
             parse_timestamp("s", "yyyy-MM-dd HH:mm")).collect()
+
+
+def test_a_record_is_split_once_to_check_and_to_read_it(spark):
+    # Lines made up for this test.
+    rows = [(1, 'a,,c'), (2, '"x, ""y""","",'), (3, 'a,b'), (4, 'a,b,c,d'), (5, '"a,b,c'), (6, ''), (7, None), (8, ',,')]
+    fields = with_record_fields(spark.createDataFrame(rows, "id int, line string"), "line", ["A", "B", "C"], ["id"])
+    assert sorted(map(tuple, fields.collect())) == [(1, "a", None, "c"), (2, 'x, "y"', "", None), (8, None, None, None)]
+    assert fields.columns == ["id", "A", "B", "C"]
+    lines = spark.createDataFrame([(1, "a")], "line_id int, line string")
+    plan = land_uk_orders(lines)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(line") == 1
