@@ -15,8 +15,8 @@ Layout under ``root`` (shared storage), one folder per batch in each part:
 * ``ledger/batch=<id>``: written last; a batch counts only once it is here.
 
 Looking up which lines of a batch are already stored reads only the order
-months the batch touches (partition pruning), and probes them against the
-batch's lines instead of shuffling the stored fact.
+months the batch touches (partition pruning), and shuffles hashes of lines
+instead of the stored fact.
 
 A stop at any point leaves the batch uncommitted; its folders are ignored
 by readers and overwritten when the batch is merged again, so a resumed run
@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from orderflow import schemas
 from orderflow.operators import conform, raw
-from orderflow.operators.relational import stamp_load_time
+from orderflow.operators.relational import stamp_load_time, union_feeds
 from orderflow.session import path_exists
 from orderflow.sources import landing
 
@@ -46,6 +46,22 @@ class FeedBatch:
     uk_invoice_lines: DataFrame
 
 
+def without_stored(lines: DataFrame, stored: DataFrame) -> DataFrame:
+    """``lines`` without those that equal a row of ``stored`` in all columns of ``stored`` (NULLs equal).
+
+    Hashes are matched first.  A line whose hash is not stored is new; only stored
+    rows whose hash a line has are compared with it in full.
+    """
+    columns = stored.columns
+    hashed = lambda df: df.withColumn("__hash", F.xxhash64(*columns))
+    lines, stored = hashed(lines), hashed(stored)
+    seen = lines.select("__hash").join(stored.select("__hash"), "__hash", "left_semi").distinct()
+    same = stored.join(seen, "__hash").select("__hash", F.struct(*columns).alias("__row"))
+    # Structs are equal where their fields are, NULL fields too.
+    return (lines.withColumn("__row", F.struct(*columns)).join(same, ["__hash", "__row"], "left_anti")
+            .drop("__hash", "__row"))
+
+
 class FactMerger:
     """Merges feed batches into an incrementally maintained fact stored under ``root``."""
 
@@ -115,29 +131,13 @@ class FactMerger:
             conform.conform_india(old_headers, new_lines))
         usa = conform.conform_usa(raw.raw_usa_sales_order(landing.land_usa_orders(batch.usa_orders)))
         uk = conform.conform_uk(raw.raw_uk_sales_order(landing.land_uk_orders(batch.uk_invoice_lines)))
-        month = F.date_format("ORDER_DATE", "yyyy-MM")
-        candidates = (india.unionByName(usa).unionByName(uk).distinct()
-                      .withColumn("ORDER_MONTH", month)).persist()
+        candidates = (union_feeds([india, usa, uk])
+                      .withColumn("ORDER_MONTH", F.date_format("ORDER_DATE", "yyyy-MM"))).persist()
         # The months of one batch are bounded by the calendar.
         months = [r[0] for r in candidates.select("ORDER_MONTH").distinct().collect()
                   if r[0] is not None]
         stored = self._committed_part("fact", self._empty_fact(), exclude=b, months=months)
-        keys = schemas.FACT_COLUMNS
-
-        def null_safe(left, right):
-            cond = None
-            for c in keys:
-                term = left[c].eqNullSafe(right[c])
-                cond = term if cond is None else cond & term
-            return cond
-
-        probe = candidates.select(*[F.col(c).alias(f"__c_{c}") for c in keys])
-        cond = None
-        for c in keys:
-            term = stored[c].eqNullSafe(probe[f"__c_{c}"])
-            cond = term if cond is None else cond & term
-        existing = stored.select(*keys).join(probe, cond, "left_semi")
-        fresh = candidates.join(existing, null_safe(candidates, existing), "left_anti")
+        fresh = without_stored(candidates, stored.select(*schemas.FACT_COLUMNS))
         # The lines of a month are brought together first: else each task would write a file for every month.
         # Rebalancing still splits a month with very many lines over several tasks.
         (stamp_load_time(fresh).hint("rebalance", "ORDER_MONTH").write.mode("overwrite").partitionBy("ORDER_MONTH")

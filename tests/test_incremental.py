@@ -3,7 +3,7 @@
 import uuid
 
 from orderflow.plans import layers
-from orderflow.plans.incremental import FactMerger, FeedBatch
+from orderflow.plans.incremental import FactMerger, FeedBatch, without_stored
 from orderflow.sources import feeds
 from pyspark.sql import functions as F
 
@@ -74,3 +74,15 @@ def test_a_month_is_not_spread_over_files_of_all_tasks(spark, sf0001):
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     written = spark.read.parquet(f"{root}/fact/batch=0")
     assert len(written.inputFiles()) == written.select("ORDER_MONTH").distinct().count() > 1
+
+
+def test_stored_lines_are_looked_up_by_hash(spark):
+    table = lambda rows, kind: spark.createDataFrame(rows, kind).withColumn("b", F.col("b").cast("decimal(38,0)"))
+    rows = [("x", 1), ("x", None), (None, None), ("y", 2), ("z", 3)]
+    lines = table([(*r, i) for i, r in enumerate(rows)], "a string, b int, n int")
+    stored = table([("x", None), (None, None), ("y", 2), ("y", 2), ("w", 3)], "a string, b int")
+    fresh = without_stored(lines, stored)
+    assert fresh.columns == lines.columns and sorted(r.n for r in fresh.collect()) == [0, 4]
+    # Of the stored rows, only those with a hash that was found are joined as whole rows.
+    plan = fresh._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join LeftAnti") == 1 and "Join LeftSemi, (__hash" in plan
