@@ -61,11 +61,12 @@ def conform_uk(raw: DataFrame) -> DataFrame:
 
 
 def global_sales_order(india: DataFrame, usa: DataFrame, uk: DataFrame,
-                       distinct: bool = True, run_ts=None) -> DataFrame:
+                       distinct: bool = True, run_ts=None, num_partitions: int | None = None) -> DataFrame:
     """The unified fact: the three feeds by column name, repeated lines kept once, stamped.
 
     The de-duplication is a hash aggregate on all twelve columns with a
     map-side partial step, so many copies of one line shrink to one row per
-    task before the shuffle.
+    task before the shuffle.  ``num_partitions`` leaves that step out, which
+    suits large feeds with few repeats (see :func:`union_feeds`).
     """
-    return stamp_load_time(union_feeds([india, usa, uk], distinct=distinct), run_ts)
+    return stamp_load_time(union_feeds([india, usa, uk], distinct, num_partitions), run_ts)

@@ -66,3 +66,11 @@ def test_grouped_totals_and_union(spark):
     b = spark.createDataFrame([("x", 1), (None, 2)], "s string, n int")
     assert union_feeds([a, b]).count() == 2
     assert union_feeds([a, b], distinct=False).count() == 3
+
+
+def test_union_deals_rows_before_it_looks_for_repeats(spark):
+    a = spark.createDataFrame([(1, "x"), (1, "x"), (None, None)], "a int, b string")
+    b = spark.createDataFrame([("x", 1), (None, None), ("y", 2)], "b string, a int")
+    dealt = union_feeds([a, b], num_partitions=3)
+    assert sorted(map(tuple, dealt.collect()), key=str) == [(1, "x"), (2, "y"), (None, None)]
+    assert dealt.rdd.getNumPartitions() == 3
